@@ -122,12 +122,21 @@ def ceil_category(c: str | Column, step: float, cap: int) -> Column:
     return F.when(c.isNull(), F.lit(cap)).otherwise(F.least(F.ceil(c / F.lit(step)), F.lit(cap))).cast("int")
 
 
-def assign_bin(c: str | Column, edges: Column | Sequence[float]) -> Column:
-    """Number of edges at or below the value (right bisection); null stays null."""
+def assign_bin(c: str | Column, edges: Column | Sequence[float], max_edges: int | None = None) -> Column:
+    """Number of edges at or below the value (right bisection); null stays null.
+
+    With ``max_edges`` the edge array is read by position instead of through a
+    higher-order function, which lets ``edges`` be a scalar subquery.
+    """
     c = col_(c)
     if not isinstance(edges, Column):
         edges = F.array(*[F.lit(float(e)) for e in edges])
-    return F.when(c.isNotNull(), F.size(F.filter(edges, lambda e: e <= c)))
+    if max_edges is None:
+        return F.when(c.isNotNull(), F.size(F.filter(edges, lambda e: e <= c)))
+    count = F.lit(0)
+    for i in range(max_edges):
+        count = count + F.coalesce((F.get(edges, i) <= c).cast("int"), F.lit(0))
+    return F.when(c.isNotNull(), count)
 
 
 def normal_density(c: str | Column, mu: Column | float, sigma: Column | float) -> Column:
