@@ -123,8 +123,7 @@ def logistic(regularisation_c: float, n_rows: int, label: str = "label", feature
     ``regParam = 1 / (C·n)`` and no feature standardisation.
     """
     return LogisticRegression(labelCol=label, featuresCol=features, regParam=1.0 / (regularisation_c * max(n_rows, 1)),
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter,
-                              tol=1e-8)
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter)
 
 
 def one_vs_rest(regularisation_c: float, n_rows: int, label: str = "label", features: str = "features",

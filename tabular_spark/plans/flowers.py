@@ -104,7 +104,7 @@ def flower_logistic_cv(spark: SparkSession, root: str, folds: int = 3, seed: int
         return run
 
     jobs = [job(k, c, f) for k, c in enumerate(CV_CANDIDATES) for f in range(folds)]
-    results = models.parallel_fits(jobs, threads=8)
+    results = models.parallel_fits(jobs, threads=12)
     data.unpersist()
     mean_acc = {k: sum(a for kk, a in results if kk == k) / folds for k in range(len(CV_CANDIDATES))}
     best = max(range(len(CV_CANDIDATES)), key=lambda k: (mean_acc[k], -k))
