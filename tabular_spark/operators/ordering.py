@@ -15,29 +15,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+MAX_BUCKETS = 65_536
+ROWS_PER_BUCKET = 1_000_000
 
 
-def quantile_buckets(df: DataFrame, col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket number of a numeric column, monotone in its value.
+def bucket_count(df: DataFrame) -> int:
+    """Enough buckets that each holds about a million rows (at least 256, at most 65,536)."""
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, df.count() // ROWS_PER_BUCKET + 1)))
+
+
+def add_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_bucket") -> DataFrame:
+    """Adds a bucket number monotone in a numeric column.
 
     Boundaries are approximate quantiles fetched once (``n_buckets - 1``
-    numbers reach the driver) and embedded as literals. Nulls go to bucket 0,
-    matching Spark's ascending nulls-first order.
+    numbers reach the driver) and fixed as literal splits of a ``Bucketizer``,
+    which places each row by binary search. Nulls go to bucket -1, matching
+    Spark's ascending nulls-first order.
     """
+    from pyspark.ml.feature import Bucketizer
+
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(v for v in df.approxQuantile(col, probs, 1.0 / (4 * n_buckets)) if v is not None))
-    if not bounds:
-        return F.lit(0)
-    edges = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(edges, lambda e: e <= F.col(col).cast("double")))
+    bounds = sorted(set(float(v) for v in df.approxQuantile(col, probs, 1.0 / (4 * n_buckets)) if v is not None))
+    splits = [float("-inf")] + [b for b in bounds if b not in (float("-inf"), float("inf"))] + [float("inf")]
+    staged = df.withColumn("_bucket_in", F.col(col).cast("double"))
+    placed = Bucketizer(splits=splits, inputCol="_bucket_in", outputCol="_bucket_raw",
+                        handleInvalid="keep").transform(staged)
+    return (placed.withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.col("_bucket_raw").cast("int")))
+            .drop("_bucket_in", "_bucket_raw"))
 
 
 def prefix_sum(df: DataFrame, order: Sequence[str | Column], weight: str | Column, out: str,
-               bucket: Column | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               bucket: Column | None = None, n_buckets: int | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     ``order`` must be a total order of the rows. ``bucket`` must be monotone in
-    that order; by default it comes from quantiles of the first order column.
+    that order; by default it comes from quantiles of the first order column,
+    with about a million rows per bucket.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     w_col = F.col(weight) if isinstance(weight, str) else weight
@@ -45,8 +58,10 @@ def prefix_sum(df: DataFrame, order: Sequence[str | Column], weight: str | Colum
         first = order[0]
         if not isinstance(first, str):
             raise ValueError("pass bucket= when the first order key is an expression")
-        bucket = quantile_buckets(df, first, n_buckets)
-    with_bucket = df.withColumn("_bucket", bucket).withColumn("_weight", w_col)
+        with_bucket = add_quantile_bucket(df, first, n_buckets or bucket_count(df))
+    else:
+        with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = with_bucket.withColumn("_weight", w_col)
     totals = with_bucket.groupBy("_bucket").agg(F.sum("_weight").alias("_bucket_total"))
     # One row per bucket, so this ordered window is bounded by the bucket count.
     offsets = totals.select(
@@ -60,7 +75,7 @@ def prefix_sum(df: DataFrame, order: Sequence[str | Column], weight: str | Colum
 
 
 def with_row_index(df: DataFrame, order: Sequence[str | Column], out: str = "row_index",
-                   bucket: Column | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   bucket: Column | None = None, n_buckets: int | None = None) -> DataFrame:
     """Consecutive 0-based position in ``order`` (which must be total)."""
     return prefix_sum(df, order, F.lit(1), out, bucket, n_buckets).withColumn(out, F.col(out).cast("bigint"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabular_spark.operators import profile
 from tabular_spark.operators.audit import null_profile
 from tabular_spark.operators.features import distinct_values, fill_constant, fill_mean, one_hot
-from tabular_spark.operators.ordering import average_rank, quantile_buckets, with_row_index
+from tabular_spark.operators.ordering import average_rank
 from tabular_spark.operators.splits import sample_with_replacement, split_random
 from tabular_spark.sources.tables import read_table
 
