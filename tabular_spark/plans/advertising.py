@@ -152,7 +152,7 @@ def ad_sgd(spark: SparkSession, root: str, rows_per_shard: int = 500, seed: int
                          averaged.select(F.col("shards").cast("int")).scalar().alias("shards"))
 
 
-# Reference SQL for the exact advertising queries.
+# DuckDB SQL stating the exact results of the advertising queries.
 AD_CENTERED_FEATURES_SQL = """
 SELECT market_id, tv - AVG(tv) OVER () AS tv_c, radio - AVG(radio) OVER () AS radio_c,
        newspaper - AVG(newspaper) OVER () AS newspaper_c, sales FROM ad_markets

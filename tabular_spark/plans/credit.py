@@ -241,7 +241,7 @@ def risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_risk(_applicants(spark, root))[0]
 
 
-# Reference SQL for the exact credit queries.
+# DuckDB SQL stating the exact results of the credit queries.
 CREDIT_SCORE_BOX_SQL = """
 WITH v AS (SELECT credit_score AS v FROM applicants WHERE credit_score IS NOT NULL),
 q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3 FROM v),

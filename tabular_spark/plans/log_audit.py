@@ -178,7 +178,7 @@ def post_reach_approx(spark: SparkSession, root: str, relative_sd: float = 0.01)
         F.approx_count_distinct("dev_id", rsd=relative_sd).cast("double").alias("devices_est"))
 
 
-# Reference SQL for the exact audits (DuckDB over views named after the tables).
+# DuckDB SQL stating the exact results of the audits (DuckDB over views named after the tables).
 DAILY_LOG_COUNTS_SQL = r"""
 SELECT stat_date, COUNT(*)::BIGINT AS n_rows,
   (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM pageviews p2 WHERE p2.stat_date = p.stat_date))::BIGINT AS n_distinct,

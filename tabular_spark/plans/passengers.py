@@ -243,7 +243,7 @@ def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(test).select("passenger_id", F.col("prediction").cast("int").alias("survived"))
 
 
-# Reference SQL for the exact passenger queries.
+# DuckDB SQL stating the exact results of the passenger queries.
 SURVIVAL_RATES_SQL = """
 SELECT sex, COUNT(*)::BIGINT AS n, SUM(survived)::BIGINT AS survivors, SUM(survived) / COUNT(*) AS rate
 FROM passengers_train GROUP BY ROLLUP (sex)

@@ -117,7 +117,7 @@ def run_reaction_ingest(spark: SparkSession, root: str, out_dir: str) -> None:
     write_ingested(clean_reactions(checked), checked.filter(F.col("reason").isNotNull()), out_dir)
 
 
-# Reference SQL for the typed tables.
+# DuckDB SQL stating the results of the typed tables.
 INGEST_PAGEVIEWS_SQL = r"""
 SELECT DISTINCT dev_id, post_id, post_type, stat_view, stat_click, strptime(stat_date, '%Y%m%d')::DATE AS stat_date,
        strptime(stat_date || stat_time, '%Y%m%d%H%M%S')::TIMESTAMP AS event_time
