@@ -29,9 +29,8 @@ def components(links: DataFrame) -> DataFrame:
     Self-links give a component of one. The number of rounds grows with the logarithm of the number of nodes, also
     for long chains; each round is written to the checkpoint folder. Only a count and a checksum reach the driver.
     """
-    nodes = links.where("a = b").select("a")
-    links = freeze(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct())
+    given = freeze(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    nodes, links = given.where("a = b").select("a"), given.where("a <> b")
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
