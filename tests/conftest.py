@@ -1,15 +1,10 @@
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tabular_spark.session import build_session
 
-TABLES = ["pageviews", "reactions", "posts", "corpus", "passengers_train", "passengers_test",
-          "applicants", "ad_markets", "flowers", "districts"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -42,34 +37,3 @@ def odd() -> str:
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tabular-spark-out-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.6g}") if v != 0 else 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "toArray"):
-        return tuple(_norm(float(x)) for x in v.toArray())
-    return v
-
-
-def normalise(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
-
-
-def duckdb_rows(root: str, sql: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def assert_matches_sql(df, root: str, sql: str):
-    got = normalise([tuple(r) for r in df.collect()])
-    want = normalise(duckdb_rows(root, sql))
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

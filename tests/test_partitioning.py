@@ -1,4 +1,4 @@
-from conftest import normalise
+from sql_helpers import normalise
 from tabular_spark.operators.ordering import average_rank, with_row_index
 from tabular_spark.plans import engagement
 

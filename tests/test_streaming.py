@@ -2,7 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import assert_matches_sql, normalise
+from sql_helpers import assert_matches_sql, normalise
 from tabular_spark.plans import engagement
 from tabular_spark.streaming import log_streams as LS
 
