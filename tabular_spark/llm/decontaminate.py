@@ -30,6 +30,7 @@ def words_of(text: Column) -> Column:
 def word_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """A row for every window of ``n`` (one of ``lengths``) words: the columns of ``texts`` but ``words``, ``n``, ``at``, ``hash``.
 
+    Each text also has one row in which ``n`` and ``hash`` are 0, so that one scan accounts for texts without windows.
     Hashes of windows of 2, 4, 8 ... words come from two of half the length, and those of ``n`` from such pieces, so a
     window costs a few hashes, not one for each of its words.
     """
@@ -48,9 +49,9 @@ def word_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
             hashed, done = hashed.withColumn(f"windows_{n}", paired(f"windows_{n}", f"of_{piece}", done)), done + piece
     every = [F.struct(F.lit(n).alias("n"), F.slice(f"windows_{n}", 1, F.greatest(F.size("words") - (n - 1), F.lit(0)))
                       .alias("hashes")) for n in lengths]
-    none = F.array().cast("array<struct<n:int,hashes:array<bigint>>>")
+    mark = F.struct(F.lit(0).alias("n"), F.array(F.lit(0).cast("long")).alias("hashes"))
     kept = [c for c in texts.columns if c != "words"]
-    return (hashed.select(*kept, F.inline(F.array(*every) if every else none))
+    return (hashed.select(*kept, F.inline(F.array(mark, *every)))
             .select(*kept, "n", F.posexplode("hashes").alias("at", "hash")))
 
 
@@ -72,32 +73,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        min_share: float = 0.05, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Find the benchmark items that occur in each document.
 
-    Returns one row per distinct document (id and text) that holds at least one whole window: ``identity``, ``n_words``,
-    ``n_hit`` (words inside any occurrence), ``spans`` (their places as [start, end), counted in words from 0),
-    ``items`` and ``contaminated`` (the share of hit words is ``min_share`` or more). Null texts, and documents or
-    benchmarks without words, hold nothing.
+    Returns one row per distinct document (id and text): ``identity``, ``n_words``, ``n_hit`` (words inside any occurrence
+    of a window), ``spans`` (their places as [start, end), counted in words from 0), ``items`` and ``contaminated``
+    (some words are hit, and their share is ``min_share`` or more). ``spans`` and ``items`` are null where nothing is
+    hit. Null texts, and documents or benchmarks without words, hold nothing.
     """
     windows = freeze(benchmark_windows(benchmark, item_col, item_text_col, window_words))
+    lengths = sorted(row.n for row in windows.select("n").distinct().collect())
+    mark = windows.sparkSession.createDataFrame([(0, 0)], "n int, hash long")
+    wanted = broadcast_up_to(windows.select("n", "hash").distinct().union(mark), broadcast_windows)
     texts = docs.select(row_identity(id_col, text_col).alias("identity"), field(text_col).alias("text"))
     split = texts.select("identity", words_of(F.col("text")).alias("words"))
-    lengths = sorted(row.n for row in windows.select("n").distinct().collect())
-    wanted = broadcast_up_to(windows.select("n", "hash").distinct(), broadcast_windows)
-    found = word_windows(split, lengths).join(wanted, ["n", "hash"])
-    found = freeze(found.groupBy("identity").agg(F.collect_set(F.struct("at", "n", "hash")).alias("places")))
-    hit_texts = (texts.join(found, "identity").dropDuplicates(["identity"])
+    split = split.select("identity", "words", F.coalesce(F.array_size("words"), F.lit(0)).cast("long").alias("n_words"))
+    place = F.when(F.col("n") > 0, F.struct("at", "n", "hash"))
+    found = freeze(word_windows(split, lengths).join(wanted, ["n", "hash"])
+                   .groupBy("identity", "n_words").agg(F.collect_set(place).alias("places")))
+    hit_texts = (texts.join(found.where("size(places) > 0"), "identity").dropDuplicates(["identity"])
                  .select("identity", words_of(F.col("text")).alias("words"), "places"))
-    checked = hit_texts.select("identity", F.size("words").alias("n_words"), F.inline(F.transform(
+    checked = hit_texts.select("identity", F.inline(F.transform(
         "places", lambda p: F.struct(
             p["at"].alias("at"), p["n"].alias("n"), p["hash"].alias("hash"),
             F.sha2(F.concat_ws(" ", F.slice("words", p["at"] + 1, p["n"])), 256).alias("check")))))
-    hits = (checked.join(windows, ["n", "hash", "check"]).groupBy("identity", "n_words")
-            .agg(F.array_sort(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + F.col("n")).alias("end")))).alias("places"),
-                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
-    spans = hits.withColumn("spans", _merged(F.col("places")))
+    span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("n")).alias("end"))
+    hits = (checked.join(windows, ["n", "hash", "check"]).groupBy("identity")
+            .agg(F.array_sort(F.collect_set(span)).alias("places"),
+                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+            .select("identity", _merged(F.col("places")).alias("spans"), "items"))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
-    return (spans.withColumn("n_hit", n_hit.cast("long"))
-            .select("identity", F.col("n_words").cast("long").alias("n_words"), "n_hit", "spans", "items",
-                    (F.col("n_hit") >= F.lit(min_share).cast("decimal(10,9)") * F.col("n_words")).alias("contaminated")))
+    share = F.lit(min_share).cast("decimal(10,9)") * F.col("n_words")
+    return (found.drop("places").join(hits, "identity", "left")
+            .withColumn("n_hit", F.coalesce(n_hit, F.lit(0)).cast("long"))
+            .select("identity", "n_words", "n_hit", "spans", "items",
+                    ((F.col("n_hit") > 0) & (F.col("n_hit") >= share)).alias("contaminated")))
 
 
 def _merged(places: Column) -> Column:
@@ -138,10 +145,6 @@ def benchmark_overlap(spark: SparkSession, tables_root: str) -> DataFrame:
     docs = read_table(spark, tables_root, "documents")
     found = find_contamination(docs, read_table(spark, tables_root, "benchmark"))
     ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
-    counted = docs.select("doc_id", row_identity("doc_id", "text").alias("identity"),
-                          F.coalesce(F.regexp_count("text", F.lit(f"{WORD}+")), F.lit(0)).cast("long").alias("n_words"))
-    return (counted.join(found.drop("n_words"), "identity", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
-                    F.sha2(F.coalesce(F.concat_ws(",", ids), F.lit("")), 256).alias("items_sha256"),
-                    F.coalesce("contaminated", F.lit(False)).alias("contaminated")))
+    return (docs.select("doc_id", row_identity("doc_id", "text").alias("identity")).join(found, "identity")
+            .select("doc_id", "n_words", "n_hit", F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
+                    F.sha2(F.coalesce(F.concat_ws(",", ids), F.lit("")), 256).alias("items_sha256"), "contaminated"))

@@ -33,13 +33,10 @@ def test_windows_are_found_as_by_trying_all_places(spark):
     found = {r.identity.id: r for r in decontaminate.find_contamination(docs, benchmark).collect()}
     for doc_id, text in TEXTS:
         n_words, n_hit, items = plain_overlap(text, ITEMS)
-        if not n_hit:
-            assert doc_id not in found
-            continue
         r = found[doc_id]
-        assert (r.n_words, r.n_hit, set(r["items"])) == (n_words, n_hit, items)
-        assert r.contaminated == (20 * n_hit >= n_words)
-        assert sum(s.end - s.start for s in r.spans) == n_hit
+        assert (r.n_words, r.n_hit, set(r["items"] or [])) == (n_words, n_hit, items)
+        assert r.contaminated == (n_hit > 0 and 20 * n_hit >= n_words)
+        assert sum(s.end - s.start for s in r.spans or []) == n_hit
 
 
 def test_shuffled_windows_give_the_same(spark):
