@@ -1,14 +1,9 @@
-"""Incremental engagement and post-activity tables over view and reaction logs read as streams.
-
-Both logs are read with Structured Streaming. The view stream is
-de-duplicated on all seven raw columns with a watermark on the row's own
-event time: rows may arrive up to three days after their date, so state is
-kept for four days and no late row is dropped, while older state is evicted
-(rows whose date or time is malformed have no event time and are kept in
-state). Both streams land in Parquet file sinks; a file sink plus its
-checkpoint commits every micro-batch exactly once, so a stop at any point
-and a restart neither lose nor repeat a row. The result tables are then
-aggregates over the committed sink contents and are rewritten after each run.
+"""Engagement and post-activity tables over view and reaction logs read as streams.
+
+Both logs are appended row by row to Parquet file sinks, however late a row is. A file sink and its checkpoint commit
+every micro-batch exactly once, so a stop at any point and a restart neither lose nor repeat a row. Repeated log lines
+are removed when the tables are built from the sinks, wherever in the stream the repeat arrived; no state is kept in
+between, and no watermark can drop a row.
 """
 
 from __future__ import annotations
@@ -18,12 +13,9 @@ from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import has_visible_char
 from tabular_spark.plans.engagement import build_engagement_table
-from tabular_spark.sources.ingest import valid_date, valid_time
+from tabular_spark.session import scratch_path
 from tabular_spark.sources.tables import SCHEMAS, table_path
 
-PAGEVIEW_COLUMNS = ["dev_id", "stat_date", "stat_time", "post_id", "post_type", "stat_view", "stat_click"]
-LATENESS = "4 days"
-
 
 def stream_path(root: str, name: str) -> str:
     """Source path of a table for a file stream: a glob, so a single file or a folder of files both work."""
@@ -31,17 +23,6 @@ def stream_path(root: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def view_event_time():
-    """The row's own date and time as a timestamp for the watermark (null when malformed).
-
-    Watermarks need zoned timestamps; the session zone is used consistently,
-    so only differences between event times matter.
-    """
-    date, time = F.col("stat_date"), F.col("stat_time")
-    return F.when(valid_date(date) & valid_time(time),
-                  F.to_timestamp(F.concat(date, time), "yyyyMMddHHmmss"))
-
-
 class LogStreams:
     """The two log streams of one source folder, with their sinks and checkpoints below ``state_dir``."""
 
@@ -57,12 +38,6 @@ class LogStreams:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         return reader.parquet(stream_path(self.source_root, name))
 
-    def distinct_views(self) -> DataFrame:
-        """Streaming distinct raw view rows (exact within the lateness bound)."""
-        return (self._read("pageviews").withColumn("event_time", view_event_time())
-                .withWatermark("event_time", LATENESS)
-                .dropDuplicates(PAGEVIEW_COLUMNS + ["event_time"]))
-
     def _sink(self, df: DataFrame, name: str):
         return (df.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
@@ -70,13 +45,12 @@ class LogStreams:
 
     def run(self) -> None:
         """Processes everything that has arrived, then returns; a later call resumes from the checkpoints."""
-        queries = [self._sink(self.distinct_views(), "views"), self._sink(self._read("reactions"), "reactions")]
+        queries = [self._sink(self._read("pageviews"), "views"), self._sink(self._read("reactions"), "reactions")]
         for q in queries:
             q.awaitTermination()
 
     def views(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["pageviews"] + ", event_time TIMESTAMP") \
-            .parquet(f"{self.state_dir}/views").select(*PAGEVIEW_COLUMNS)
+        return self.spark.read.schema(SCHEMAS["pageviews"]).parquet(f"{self.state_dir}/views")
 
     def reactions(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["reactions"]).parquet(f"{self.state_dir}/reactions")
@@ -105,22 +79,21 @@ def refresh_tables(streams: LogStreams) -> None:
     post_activity(views, reactions).write.mode("overwrite").parquet(f"{streams.state_dir}/post_activity")
 
 
-def _run(spark: SparkSession, root: str) -> LogStreams:
-    from tabular_spark.session import scratch_path
-    streams = LogStreams(spark, root, scratch_path(spark, "log-streams"))
+def _run(spark: SparkSession, root: str, state_dir: str | None) -> LogStreams:
+    streams = LogStreams(spark, root, state_dir or scratch_path(spark, "log-streams"))
     streams.run()
     return streams
 
 
-def engagement_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The engagement table maintained from the streamed logs, after all arrived rows."""
-    streams = _run(spark, root)
+def engagement_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The engagement table after all rows that have arrived; with the same ``state_dir`` a later call resumes."""
+    streams = _run(spark, root, state_dir)
     return build_engagement_table(streams.views(), streams.reactions())
 
 
-def post_activity_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per post and day activity maintained from the streamed logs, after all arrived rows."""
-    streams = _run(spark, root)
+def post_activity_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Activity per post and day after all rows that have arrived; with the same ``state_dir`` a later call resumes."""
+    streams = _run(spark, root, state_dir)
     return post_activity(streams.views(), streams.reactions())
 
 
