@@ -82,7 +82,7 @@ def hex_id_to_number(c: str | Column) -> tuple[Column, Column]:
     it is returned as two ``DECIMAL(20,0)`` halves.
     """
     c = col_(c)
-    valid = c.rlike("^[0-9A-Fa-f]{1,32}$")
+    valid = c.rlike(r"^[0-9A-Fa-f]{1,32}\z")
     padded = F.lpad(F.lower(c), 32, "0")
     hi = F.conv(F.substring(padded, 1, 16), 16, 10).cast("decimal(20,0)")
     lo = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(20,0)")

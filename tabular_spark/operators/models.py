@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 def fit_linear(df: DataFrame, features: Sequence[str], target: str):
     """Unpenalised least squares with intercept, solved from the normal equations.
 
-    MLlib's normal-equation solver aggregates the moments in one pass and
-    fails on collinear features instead of returning an arbitrary solution.
+    Collinear features have no single solution and raise an error.
     """
+    moments = centred_moments(df, features, target)["xtx"]
+    scale = np.sqrt(np.diag(moments))
+    if not scale.all() or np.linalg.matrix_rank(moments / np.outer(scale, scale), tol=1e-10) < len(features):
+        raise ValueError(f"collinear or constant features: {', '.join(features)}")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     lr = LinearRegression(featuresCol="_features", labelCol=target, predictionCol="prediction", solver="normal",
                           regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True)

@@ -36,6 +36,8 @@ def add_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_bu
 
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(float(v) for v in df.approxQuantile(col, probs, 1.0 / (4 * n_buckets)) if v is not None))
+    if not bounds:
+        return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0)))
     splits = [float("-inf")] + [b for b in bounds if b not in (float("-inf"), float("inf"))] + [float("inf")]
     staged = df.withColumn("_bucket_in", F.col(col).cast("double"))
     placed = Bucketizer(splits=splits, inputCol="_bucket_in", outputCol="_bucket_raw",

@@ -64,6 +64,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     binned = long.join(F.broadcast(ranges), "column_name").withColumn(
         "bin", F.when(F.col("w") == 0, 1).otherwise(
             F.least(F.floor((F.col("v") - F.col("a")) / F.col("w")) + 1, F.lit(bins))).cast("int"))
+    # Division rounds; the edges as they are printed decide.
+    low, high = F.col("a") + (F.col("bin") - 1) * F.col("w"), F.col("a") + F.col("bin") * F.col("w")
+    binned = binned.withColumn("bin", F.when((F.col("bin") > 1) & (F.col("v") < low), F.col("bin") - 1)
+                               .when((F.col("bin") < bins) & (F.col("v") >= high) & (F.col("w") > 0), F.col("bin") + 1)
+                               .otherwise(F.col("bin")))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     all_bins = ranges.select("column_name", "a", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (all_bins.join(counts, ["column_name", "bin"], "left")
@@ -132,20 +137,26 @@ def trimmed_zscore_outliers(df: DataFrame, col: str, threshold: float = 2.0, kee
 
 
 def pearson(x: str, y: str) -> Column:
-    """Pearson correlation on pairwise-complete rows; null when undefined, clamped to [-1, 1]."""
+    """Pearson correlation on pairwise-complete rows, within [-1, 1].
+
+    Null when either column is constant over those rows, which covers one row and none.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    varies = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(varies[0] & varies[1] & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r and pair count for every unordered column pair, in one aggregate."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(b, a).alias(f"n{k}"), pearson(a, b).alias(f"r{k}")]
-    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").cast("bigint").alias("n"),
-                     F.col(f"r{k}").cast("double").alias("r")) for k, (a, b) in enumerate(pairs)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    """Pearson r and pair count for every unordered column pair.
+
+    Each row gives one value pair for every column pair; these are summed inside the tasks, so what is shuffled
+    is one row per column pair and task.
+    """
+    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"),
+                      F.col(b).cast("double").alias("y")) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    values = df.select(F.inline(F.array(*pairs)))
+    return values.groupBy("col_a", "col_b").agg(F.regr_count("y", "x").cast("bigint").alias("n"), pearson("x", "y").alias("r"))
 
 
 def feature_distances(df: DataFrame, cols: Sequence[str]) -> DataFrame:

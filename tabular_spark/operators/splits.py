@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.operators.ordering import with_row_index
@@ -49,6 +49,24 @@ def split_random(df: DataFrame, id_col: str, test_ratio: float, seed: int,
     return indexed.withColumn(flag, F.col("_pos") < F.lit(size)).drop("_order", "_pos")
 
 
+def split_stratified(df: DataFrame, id_col: str, stratum: str, one_in: int, seed: int, flag: str = "is_test") -> DataFrame:
+    """Adds ``flag``: of each stratum of n rows exactly ``floor(n / one_in)`` are test.
+
+    Rows of a stratum are ordered by a seeded hash of ``id_col``. Ranges of that hash are counted first and rows are
+    numbered inside a range, so a stratum that holds most of the table is still spread over many tasks.
+    """
+    keyed = df.withColumn("_order", seeded_order_key(id_col, seed))
+    keyed = keyed.withColumn("_range", F.conv(F.substring("_order", 1, 3), 16, 10).cast("int"))
+    counts = keyed.groupBy(stratum, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(stratum).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.select(F.col(stratum).alias("_stratum"), F.col("_range").alias("_r"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                           F.sum("_n").over(Window.partitionBy(stratum)).alias("_size"))
+    placed = keyed.join(ranges, F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_range") == F.col("_r")))
+    place = F.row_number().over(Window.partitionBy(stratum, "_range").orderBy("_order", id_col)) + F.col("_before")
+    return placed.withColumn(flag, place <= F.floor(F.col("_size") / one_in)).select(*df.columns, flag)
+
+
 def md5_last_byte_of_long(c: str | Column) -> Column:
     """Last byte of the MD5 digest of a 64-bit integer taken as 8 little-endian bytes."""
     c = F.col(c) if isinstance(c, str) else c

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it, so it must
-    be storage every executor can reach. It is read from the session; a job
-    fails rather than fall back to a machine-local folder.
+    be storage every executor can reach. It is read from the session. Where it
+    is unset, a job on a cluster fails rather than use a machine-local folder;
+    a local session, which has no other machines, gets a temporary one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="spark-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     root = root.rstrip("/")

@@ -20,14 +20,14 @@ from tabular_spark.sources.tables import read_table
 def valid_date(c: Column) -> Column:
     """Eight digits that form a real calendar date (yyyyMMdd)."""
     parsed = F.try_to_date(c, "yyyyMMdd")
-    return F.coalesce(c.rlike("^[0-9]{8}$") & parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == c),
+    return F.coalesce(c.rlike(r"^[0-9]{8}\z") & parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == c),
                       F.lit(False))
 
 
 def valid_time(c: Column) -> Column:
     """Six digits HHmmss with hour < 24, minute < 60, second < 60."""
-    ok = (c.rlike("^[0-9]{6}$") & (F.substring(c, 1, 2).cast("int") < 24)
-          & (F.substring(c, 3, 2).cast("int") < 60) & (F.substring(c, 5, 2).cast("int") < 60))
+    ok = (c.rlike(r"^[0-9]{6}\z") & (F.substring(c, 1, 2).try_cast("int") < 24)
+          & (F.substring(c, 3, 2).try_cast("int") < 60) & (F.substring(c, 5, 2).try_cast("int") < 60))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -72,7 +72,7 @@ def checked_reactions(reactions: DataFrame) -> DataFrame:
     dt = F.col("datetime")
     checks = [
         ("blank_dev_id", F.col("dev_id").isNotNull() & has_visible_char("dev_id")),
-        ("bad_datetime", F.coalesce(dt.rlike("^[0-9]{14}$"), F.lit(False)) & valid_date(F.substring(dt, 1, 8))
+        ("bad_datetime", F.coalesce(dt.rlike(r"^[0-9]{14}\z"), F.lit(False)) & valid_date(F.substring(dt, 1, 8))
          & valid_time(F.substring(dt, 9, 6))),
         ("bad_praise", F.coalesce(F.col("praise").isin(1, 2), F.lit(False))),
     ]

@@ -39,13 +39,15 @@ def write_json(df: DataFrame, path: str, partition_by: Sequence[str] | None = No
 def write_predictions(df: DataFrame, id_col: str, prediction: str, path: str, mode: str = "overwrite") -> None:
     """Two-column CSV with a header and an integer prediction."""
     (df.select(id_col, F.col(prediction).cast("int").alias(prediction))
-     .write.mode(mode).option("header", "true").csv(path))
+     .write.mode(mode).option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Sequence[str] | None = None,
                     mode: str = "overwrite") -> None:
     """Headerless delimited text, optionally one folder per partition value."""
-    writer = df.write.mode(mode).option("sep", sep).option("header", "false")
+    writer = df.write.mode(mode).option("sep", sep).option("header", "false") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
