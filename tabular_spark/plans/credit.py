@@ -71,17 +71,17 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
     x_ranks = _grouped_average_rank(cells, "feature", "x", df, features)
     y_ranks = _grouped_average_rank(cells, "feature", "y", df, None)
     ranked = (cells.join(x_ranks, ["feature", "x"]).join(y_ranks, ["feature", "y"]))
+    totals = cells.groupBy("feature").agg(F.sum("c").alias("n"))  # one row per feature
+    middle = (F.col("n") + 1) / 2.0
+    ranked = (ranked.join(F.broadcast(totals), "feature")
+              .withColumn("rx", F.col("rx") - middle).withColumn("ry", F.col("ry") - middle))
     w = F.col("c").cast("double")
     moments = ranked.groupBy("feature").agg(
-        F.sum(w).alias("n"), F.sum(w * F.col("rx")).alias("sx"), F.sum(w * F.col("ry")).alias("sy"),
+        ((F.min("rx") < F.max("rx")) & (F.min("ry") < F.max("ry"))).alias("varies"),
         F.sum(w * F.col("rx") * F.col("rx")).alias("sxx"), F.sum(w * F.col("ry") * F.col("ry")).alias("syy"),
         F.sum(w * F.col("rx") * F.col("ry")).alias("sxy"))
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    tol = 1e-9 * F.col("n") * F.col("n") * F.col("n")
-    spearman = F.when((vx > tol) & (vy > tol),
-                      F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx")) * F.sqrt(F.col("syy")))
+    spearman = F.when(F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return (names.join(pearson, "feature", "left").join(moments.select("feature", spearman.alias("spearman")),
                                                         "feature", "left"))
@@ -153,6 +153,11 @@ def area_target_intervals(spark: SparkSession, root: str) -> DataFrame:
     return profile.normal_interval(_applicants(spark, root).distinct(), "target", "area_classification")
 
 
+def applicant_branch_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Default rate per branch of bank with a 95% normal interval, on distinct rows; null is a branch of its own."""
+    return profile.normal_interval(_applicants(spark, root).distinct(), "target", "branch_of_bank")
+
+
 def applicant_dummies(spark: SparkSession, root: str) -> DataFrame:
     """One 0/1 column per area class for every application."""
     return one_hot(_applicants(spark, root).select("applicant_id", "area_classification"),
@@ -312,6 +317,12 @@ SELECT area_classification, COUNT(*)::BIGINT AS n, AVG(target) AS rate,
 FROM d GROUP BY area_classification
 """
 
+APPLICANT_BRANCH_RATES_SQL = """
+WITH s AS (SELECT branch_of_bank, COUNT(*)::BIGINT AS n, AVG(target) AS rate, stddev_samp(target) / sqrt(COUNT(*)) AS e
+           FROM (SELECT DISTINCT * FROM applicants) GROUP BY branch_of_bank)
+SELECT branch_of_bank, n, rate, rate - 1.96 * e AS lower, rate + 1.96 * e AS upper FROM s
+"""
+
 APPLICANT_DUMMIES_SQL = """
 SELECT applicant_id, COALESCE((area_classification = 'R')::INTEGER, 0) AS area_class_R,
        COALESCE((area_classification = 'S')::INTEGER, 0) AS area_class_S,

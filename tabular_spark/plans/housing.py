@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabular_spark.functions.columns import ceil_category
 from tabular_spark.operators import profile
 from tabular_spark.operators.audit import value_counts
-from tabular_spark.operators.splits import split_by_hash, split_random
+from tabular_spark.operators.splits import split_by_hash, split_random, split_stratified
 from tabular_spark.sources.tables import read_table
 
 NUMERIC = ["district_id", "longitude", "latitude", "housing_median_age", "total_rooms", "total_bedrooms",
@@ -57,6 +57,11 @@ def district_random_split(spark: SparkSession, root: str, seed: int = 42) -> Dat
                         rounding="floor").select("district_id", "is_test")
 
 
+def district_stratified_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Districts with a test set that holds a fifth of every income stratum."""
+    return split_stratified(income_strata(spark, root), "district_id", "income_cat", 5, seed)
+
+
 def _describe_sql() -> str:
     parts = [f"SELECT '{c}' AS column_name, COUNT({c})::BIGINT AS count, AVG({c}) AS mean, stddev_samp({c}) AS std, "
              f"MIN({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
@@ -72,7 +77,7 @@ def _histogram_sql() -> str:
     for c in NUMERIC[1:]:
         parts.append(f"""SELECT '{c}' AS column_name, bin, a + (bin - 1) * w AS lower, a + bin * w AS upper,
   (SELECT COUNT(*) FROM districts d WHERE d.{c} IS NOT NULL AND
-     (CASE WHEN w = 0 THEN 1 ELSE LEAST(FLOOR((d.{c} - a) / w) + 1, 50) END) = bin)::BIGINT AS n
+     (CASE WHEN w = 0 THEN bin = 1 ELSE d.{c} >= a + (bin - 1) * w AND (bin = 50 OR d.{c} < a + bin * w) END))::BIGINT AS n
 FROM (SELECT MIN({c})::DOUBLE AS a, (MAX({c}) - MIN({c})) / 50.0 AS w FROM districts) r,
      (SELECT range::INTEGER AS bin FROM range(1, 51)) b WHERE a IS NOT NULL""")
     return "\nUNION ALL ".join(parts)

@@ -56,7 +56,7 @@ def device_id_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Numeric value of every distinct hexadecimal device id, as high and low 64-bit halves."""
     ids = _pageviews(spark, root).select("dev_id").distinct()
     hi, lo = hex_id_to_number("dev_id")
-    return ids.filter(F.col("dev_id").rlike("^[0-9A-Fa-f]{1,32}$")).select("dev_id", hi.alias("hi"), lo.alias("lo"))
+    return ids.filter(F.col("dev_id").rlike(r"^[0-9A-Fa-f]{1,32}\z")).select("dev_id", hi.alias("hi"), lo.alias("lo"))
 
 
 def busy_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,8 @@ def clean_reaction_log(spark: SparkSession, root: str) -> DataFrame:
 
 def write_reaction_parts(clean: DataFrame, path: str) -> None:
     """One headerless tab-separated folder per part (``part=1_24`` ...), replacing earlier output."""
-    clean.write.mode("overwrite").partitionBy("part").option("sep", "\t").option("header", "false").csv(path)
+    clean.write.mode("overwrite").partitionBy("part").option("sep", "\t").option("header", "false") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def post_reach_approx(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:

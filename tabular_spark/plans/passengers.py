@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import (assign_bin, blank_to_null, cap_values, fixed_width_bin,
-                                             nan_to_null)
+                                             nan_to_null, strip_whitespace)
 from tabular_spark.operators.features import column_median, column_mode, fill_group_median
 from tabular_spark.operators.ordering import prefix_sum
 from tabular_spark.sources.tables import read_table
@@ -41,6 +41,14 @@ def survival_rates(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("rate", (F.col("survivors") / F.col("n")).cast("double")))
 
 
+def passenger_title_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers and survival rate per title, the part of a name between its first comma and the next full stop."""
+    title = strip_whitespace(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1))
+    titled = _train(spark, root).select(F.nullif(title, F.lit("")).alias("title"), "survived")
+    return (titled.groupBy("title").agg(F.count(F.lit(1)).alias("n"), F.sum("survived").alias("survivors"))
+            .withColumn("rate", F.col("survivors") / F.col("n")))
+
+
 def rate_cells(train: DataFrame) -> DataFrame:
     """Rows, survivors and mean survival per (sex, pclass, fare_bin) cell."""
     return (fare_bin(train).groupBy("sex", "pclass", "fare_bin")
