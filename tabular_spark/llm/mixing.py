@@ -35,10 +35,9 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, source_col: str = "sou
     wanted = weights.groupBy("source").agg(F.sum(F.greatest("weight", F.lit(0.0))).alias("weight"))
     both = sizes.join(wanted.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
     both = freeze(both.select("source", "size", F.coalesce("weight", F.lit(0.0)).alias("weight")))
-    total = both.agg(F.sum("size").alias("documents"), F.sum("weight").alias("weights"))
-    return (both.crossJoin(F.broadcast(total))  # one row
-            .select("source", F.coalesce(F.try_divide(F.col("weight") * F.col("documents"),
-                                                      F.col("weights") * F.col("size")), F.lit(0.0)).alias("rate")))
+    documents, weight = both.agg(F.sum("size")).scalar(), both.agg(F.sum("weight")).scalar()
+    rate = F.try_divide(F.col("weight") * documents, weight * F.col("size"))
+    return both.select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
 def _distribution(rate: Column) -> Column:
