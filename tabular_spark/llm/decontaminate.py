@@ -80,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     windows = freeze(benchmark_windows(benchmark, item_col, item_text_col, window_words))
     lengths = sorted(row.n for row in windows.select("n").distinct().collect())
-    mark = windows.sparkSession.createDataFrame([(0, 0)], "n int, hash long")
+    mark = docs.sparkSession.range(1).select(F.lit(0).alias("n"), F.lit(0).cast("long").alias("hash"))
     wanted = broadcast_up_to(windows.select("n", "hash").distinct().union(mark), broadcast_windows)
     texts = docs.select(row_identity(id_col, text_col).alias("identity"), field(text_col).alias("text"))
     split = texts.select("identity", words_of(F.col("text")).alias("words"))

@@ -86,7 +86,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """Rules given as (host and path, verdict) as a table."""
-    return spark.createDataFrame(list(rules), "rule string, verdict string")
+    rows = [F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in rules]
+    return spark.range(1).select(F.inline(F.array(*rows).cast("array<struct<rule:string,verdict:string>>")))
 
 
 def page_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
