@@ -217,7 +217,7 @@ def risk_model_inputs(df: DataFrame) -> tuple[DataFrame, list[str]]:
 def score_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int = 42):
     """Splits 60/40 (exact, seeded), fits L2 logistic regression on train, scores test.
 
-    Returns (scores, accuracy, pearson/spearman ranking, importance ranking).
+    Returns (scores, accuracy, training rows, feature names).
     The L2 strength follows the ``C`` convention: the summed log-loss times C
     plus half the squared weights, i.e. ``regParam = 1 / (C * n_train)`` on
     MLlib's mean loss, without standardisation and with a free intercept.
@@ -236,9 +236,16 @@ def score_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int
     scores = scored.select("applicant_id", prob.cast("double").alias("probability"),
                            (prob > 0.5).cast("int").alias("prediction"), "target")
     accuracy = scores.agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
-    ranking = feature_ranking(train, MEASURES, "target")
-    importance = forest_importance(train, features, "target")
-    return scores.drop("target"), accuracy, ranking, importance
+    return scores.drop("target"), accuracy, train, features
+
+
+def write_risk_study(spark: SparkSession, root: str, path: str) -> None:
+    """Writes the held-out scores, their accuracy and both feature rankings of the training rows as Parquet folders."""
+    scores, accuracy, train, features = score_risk(_applicants(spark, root))
+    tables = {"scores": scores, "accuracy": accuracy, "correlation_ranking": feature_ranking(train, MEASURES, "target"),
+              "importance_ranking": forest_importance(train, features, "target")}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
 def risk_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -167,16 +167,15 @@ def write_reaction_parts(clean: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
-def post_reach_approx(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct devices per (post, day) by HyperLogLog++ sketches of bounded size.
+def post_reach_approx(spark: SparkSession, root: str, sketch_bits: int = 14) -> DataFrame:
+    """Distinct devices per post and day by HyperLogLog sketches of bounded size.
 
-    Each group keeps a fixed-size sketch whatever its device count, and sketches
-    merge across tasks, so a popular post never holds its device list in memory.
-    A relative standard deviation of 1% keeps the error well inside 5%.
+    A sketch starts as a short list of hashes and grows to 2 to the power ``sketch_bits`` bytes at most, so the many
+    posts with few devices cost little. With 14 bits the standard error is below 1%.
     """
     pv = drop_blank_keys(_pageviews(spark, root), ["dev_id"])
-    return pv.groupBy("post_id", "stat_date").agg(
-        F.approx_count_distinct("dev_id", rsd=relative_sd).cast("double").alias("devices_est"))
+    sketch = F.hll_sketch_agg("dev_id", sketch_bits)
+    return pv.groupBy("post_id", "stat_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("devices_est"))
 
 
 # DuckDB SQL stating the exact results of the audits (DuckDB over views named after the tables).

@@ -12,6 +12,7 @@ from tabular_spark.functions.columns import (assign_bin, blank_to_null, cap_valu
                                              nan_to_null, strip_whitespace)
 from tabular_spark.operators.features import column_median, column_mode, fill_group_median
 from tabular_spark.operators.ordering import prefix_sum
+from tabular_spark.sources.io import write_predictions
 from tabular_spark.sources.tables import read_table
 
 # Fare brackets of width 10; 40 and above share the top bracket (3).
@@ -194,6 +195,13 @@ def ingest_passengers(spark: SparkSession, root: str) -> DataFrame:
     return train.select(*INGESTED_COLUMNS).unionByName(test.select(*INGESTED_COLUMNS))
 
 
+def write_all_predictions(spark: SparkSession, root: str, path: str) -> None:
+    """Writes the predictions of the gender rule, the rate table and the forest, one CSV folder with a header each."""
+    for name, job in {"gender_rule": gender_rule_predictions, "rate_model": rate_model_predictions,
+                      "forest": forest_predictions}.items():
+        write_predictions(job(spark, root), "passenger_id", "survived", f"{path}/{name}")
+
+
 def write_passenger_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("set").parquet(path)
 

@@ -111,3 +111,11 @@ def test_risk_scores_laws(spark, sf001):
     assert all(0 <= r.probability <= 1 for r in rows)
     assert all(r.prediction == int(r.probability > 0.5) for r in rows)
     assert 0 <= accuracy.collect()[0].accuracy <= 1
+
+
+def test_risk_study_is_written_whole(spark, odd, scratch_dir):
+    C.write_risk_study(spark, odd, scratch_dir)
+    accuracy = spark.read.parquet(f"{scratch_dir}/accuracy").first().accuracy
+    assert 0.5 < accuracy <= 1 and spark.read.parquet(f"{scratch_dir}/scores").count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/correlation_ranking").count() == len(C.MEASURES)
+    assert spark.read.parquet(f"{scratch_dir}/importance_ranking").count() >= len(C.MEASURES)
