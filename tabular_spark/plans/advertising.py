@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -115,11 +113,11 @@ def ad_batch_descent(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "step int, theta_tv double, theta_radio double, intercept double, sse double")
 
 
-def ad_sgd(spark: SparkSession, root: str, rows_per_shard: int = 500, seed: int = 42) -> DataFrame:
+def ad_sgd(spark: SparkSession, root: str, shards: int = 8, seed: int = 42) -> DataFrame:
     """SGD on centred TV and radio for 500 epochs, parameter-averaged over shards.
 
-    Markets are dealt into hash shards of about ``rows_per_shard`` rows; each
-    shard runs the sequential per-row update in market order inside one
+    Markets are dealt into a fixed number of hash shards, whatever their number,
+    so the method is the same at every size. Each shard runs the sequential per-row update in market order inside one
     ``applyInPandas`` task, and the shard coefficients are averaged (one shard
     gives exactly the sequential result). The averaged model is scored on all
     rows by Spark.
@@ -128,8 +126,6 @@ def ad_sgd(spark: SparkSession, root: str, rows_per_shard: int = 500, seed: int
     means = markets.agg(*[F.avg(c).alias(c) for c in ["tv", "radio", "sales"]])
     centred = markets.select("market_id", *[(F.col(c) - means.select(c).scalar()).alias(c)
                                             for c in ["tv", "radio", "sales"]])
-    n = markets.count()
-    shards = max(1, math.ceil(n / rows_per_shard))
     sharded = centred.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "market_id"), F.lit(shards)))
 
     def fit_shard(pdf: pd.DataFrame) -> pd.DataFrame:

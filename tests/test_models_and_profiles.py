@@ -75,7 +75,7 @@ def test_descent_divergence_fails():
 
 
 def test_sgd_one_shard_is_sequential(spark, sf001):
-    row = A.ad_sgd(spark, sf001, rows_per_shard=10_000).collect()[0]
+    row = A.ad_sgd(spark, sf001, shards=1).collect()[0]
     assert row.shards == 1
     pdf = spark.read.parquet(f"{sf001}/ad_markets.parquet").toPandas().sort_values("market_id")
     pdf = pdf.assign(tv=pdf.tv - pdf.tv.mean(), radio=pdf.radio - pdf.radio.mean(), sales=pdf.sales - pdf.sales.mean())
