@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_spark.operators.ordering import quantiles
+
 
 def fill_constant(df: DataFrame, value, cols: Sequence[str] | None = None) -> DataFrame:
     """Nulls in ``cols`` (all columns of the value's kind by default) become ``value``."""
@@ -44,12 +47,12 @@ def column_mode(df: DataFrame, col: str | Column) -> Column:
 
 def column_median(df: DataFrame, col: str) -> Column:
     """Exact interpolated median of the non-null values, as a scalar column."""
-    return df.agg(F.median(col)).scalar()
+    return quantiles(df, col, [0.5]).select(F.col("quantiles")[0]).scalar()
 
 
 def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Nulls in ``col`` become the interpolated median of their group (null if the group has none)."""
-    medians = df.groupBy(*by).agg(F.median(col).alias("_group_median"))
+    medians = quantiles(df, col, [0.5], by).select(*by, F.col("quantiles")[0].alias("_group_median"))
     joined = df.join(medians, list(by), "left")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_group_median"))).drop("_group_median") \
         .select(*df.columns)
@@ -61,16 +64,25 @@ def one_hot(df: DataFrame, col: str, prefix: str, values: Sequence) -> DataFrame
                                     for v in values])
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = 10_000) -> list:
-    """Sorted distinct non-null values of a categorical column, for encoders.
+def encode_categories(df: DataFrame, features: dict[str, str], numbers: Sequence[str], out: str = "features") -> tuple[DataFrame, list[str]]:
+    """Adds the vector ``out`` of the columns ``numbers`` and a 0/1 entry for every value of the categorical columns.
 
-    A category list is model state: it is fetched to the driver only when it
-    has at most ``limit`` values, and the job fails otherwise.
+    ``features`` maps each categorical column to the prefix of its entries' names. The vectors are sparse, so there may
+    be any number of categories; a null one gives zeros. Also returns the names of the entries in order.
     """
-    vals = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} categories; not a categorical column")
-    return sorted(r[0] for r in vals)
+    names = list(numbers)
+    parts = []
+    for col, prefix in features.items():
+        index = StringIndexer(inputCol=col, outputCol=f"_{col}_index", stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
+        if not index.labels:
+            continue
+        df = index.transform(df)
+        # Nulls have the last index, for which the encoder keeps no entry.
+        encoder = OneHotEncoder(inputCol=f"_{col}_index", outputCol=f"_{col}_vector", dropLast=True).fit(df)
+        df = encoder.transform(df).drop(f"_{col}_index")
+        names += [f"{prefix}{label}" for label in index.labels]
+        parts.append(f"_{col}_vector")
+    return VectorAssembler(inputCols=[*numbers, *parts], outputCol=out).transform(df).drop(*parts), names
 
 
 def center_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_c") -> DataFrame:

@@ -14,34 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import normal_density
+from tabular_spark.operators.ordering import quantiles
 
 
-def _quantiles(c: str, probs: Sequence[float], approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(c, list(probs), 10_000)
-    return F.percentile(c, F.array(*[F.lit(p) for p in probs]))
-
-
-def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, interpolated quartiles, max.
-
-    Quartiles are exact by default (interpolated at (n - 1) p); ``approx``
-    switches to bounded-memory sketches for very high-cardinality columns.
-    """
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-                 F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                 _quantiles(c, [0.25, 0.5, 0.75], approx).alias(f"q{i}")]
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                     F.col(f"m{i}").cast("double").alias("mean"), F.col(f"s{i}").cast("double").alias("std"),
-                     F.col(f"lo{i}").cast("double").alias("min"),
-                     F.get(F.col(f"q{i}"), 0).cast("double").alias("q25"),
-                     F.get(F.col(f"q{i}"), 1).cast("double").alias("q50"),
-                     F.get(F.col(f"q{i}"), 2).cast("double").alias("q75"),
-                     F.col(f"hi{i}").cast("double").alias("max"))
-            for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, exact quartiles (interpolated at (n - 1) p), max."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])))
+    stats = values.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+        F.max("v").alias("max"))
+    quartiles = quantiles(values, "v", [0.25, 0.5, 0.75], ["column_name"])
+    return stats.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(["q25", "q50", "q75"])], "max")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
@@ -78,19 +62,18 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def box_summary(df: DataFrame, col: str, approx: bool = False) -> DataFrame:
+def box_summary(df: DataFrame, col: str) -> DataFrame:
     """Quartiles, mean, whiskers at the last values within 1.5 IQR, and the count beyond."""
     values = df.filter(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    q = values.agg(_quantiles("v", [0.25, 0.5, 0.75], approx)).scalar()
-    q1, med, q3 = F.get(q, 0), F.get(q, 1), F.get(q, 2)
-    iqr = q3 - q1
-    lw = values.agg(F.min(F.when(F.col("v") >= q1 - 1.5 * iqr, F.col("v")))).scalar()
-    uw = values.agg(F.max(F.when(F.col("v") <= q3 + 1.5 * iqr, F.col("v")))).scalar()
+    found = quantiles(values, "v", [0.25, 0.5, 0.75]).first()
+    q1, med, q3 = found["quantiles"] if found else (None, None, None)
+    reach = 1.5 * (q3 - q1) if found else None
+    near_low, near_high = (F.col("v") >= F.lit(q1 - reach if found else None)), (F.col("v") <= F.lit(q3 + reach if found else None))
     return values.agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("v").alias("mean"),
-        F.first(q1).alias("q1"), F.first(med).alias("median"), F.first(q3).alias("q3"),
-        F.first(lw).alias("lower_whisker"), F.first(uw).alias("upper_whisker"),
-        F.count_if((F.col("v") < lw) | (F.col("v") > uw)).cast("bigint").alias("n_outliers"))
+        *[F.lit(q).cast("double").alias(name) for name, q in (("q1", q1), ("median", med), ("q3", q3))],
+        F.min(F.when(near_low, F.col("v"))).alias("lower_whisker"), F.max(F.when(near_high, F.col("v"))).alias("upper_whisker"),
+        F.count_if(~near_low | ~near_high).cast("bigint").alias("n_outliers"))
 
 
 def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float | None = None) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.operators import profile
 from tabular_spark.operators.audit import null_profile
-from tabular_spark.operators.features import distinct_values, fill_constant, fill_mean, one_hot
-from tabular_spark.operators.ordering import average_rank
+from tabular_spark.operators.features import encode_categories, fill_constant, fill_mean, one_hot
+from tabular_spark.operators.ordering import average_rank, prefix_sum
 from tabular_spark.operators.splits import sample_with_replacement, split_random
 from tabular_spark.sources.tables import read_table
 
@@ -58,8 +57,7 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
 
     Each feature is taken over the rows where it is set. The data is turned
     long, counted per (feature, value, target), and ranks come from running
-    sums over distinct values per feature (bucketed by per-feature quantile
-    boundaries), so no task holds a column's raw rows. Spearman is then the
+    sums over distinct values per feature, so no task holds a column's rows. Spearman is then the
     Pearson correlation of the weighted rank pairs.
     """
     long = df.select(target, F.inline(F.array(*[F.struct(F.lit(f).alias("feature"),
@@ -68,8 +66,8 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
     cells = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("c"))
     pearson = long.groupBy("feature").agg(profile.pearson("x", "y").alias("pearson"))
 
-    x_ranks = _grouped_average_rank(cells, "feature", "x", df, features)
-    y_ranks = _grouped_average_rank(cells, "feature", "y", df, None)
+    x_ranks = _rank_within(cells, "feature", "x")
+    y_ranks = _rank_within(cells, "feature", "y")
     ranked = (cells.join(x_ranks, ["feature", "x"]).join(y_ranks, ["feature", "y"]))
     totals = cells.groupBy("feature").agg(F.sum("c").alias("n"))  # one row per feature
     middle = (F.col("n") + 1) / 2.0
@@ -87,29 +85,11 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
                                                         "feature", "left"))
 
 
-def _grouped_average_rank(cells: DataFrame, group: str, col: str, source: DataFrame | None,
-                          features: list[str] | None) -> DataFrame:
-    """Tie-averaged rank of each distinct ``col`` value within its group, weighted by ``c``."""
+def _rank_within(cells: DataFrame, group: str, col: str) -> DataFrame:
+    """Tie-averaged rank ``r{col}`` of each distinct ``col`` value within its group, weighted by ``c``."""
     values = cells.groupBy(group, col).agg(F.sum("c").alias("_n"))
-    if source is not None and features:
-        bounds = source.approxQuantile(features, [i / 64 for i in range(1, 64)], 1 / 256)
-        per_feature = F.create_map(*[x for f, b in zip(features, bounds)
-                                     for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in sorted(set(b))] or
-                                                                 [F.lit(float("inf"))]))])
-        bucket = F.size(F.filter(F.element_at(per_feature, F.col(group)), lambda e: e <= F.col(col)))
-    else:
-        bucket = F.lit(0)
-    values = values.withColumn("_bucket", bucket)
-    totals = values.groupBy(group, "_bucket").agg(F.sum("_n").alias("_t"))
-    # One row per (group, bucket): bounded by groups x 64.
-    offsets = totals.select(group, "_bucket", F.coalesce(F.sum("_t").over(
-        Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(group, "_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (values.join(F.broadcast(offsets), [group, "_bucket"])
-              .withColumn("_before", F.col("_offset") + F.coalesce(F.sum("_n").over(inner), F.lit(0))))
-    name = "rx" if col == "x" else "ry"
-    return ranked.select(group, col, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias(name))
+    placed = prefix_sum(values, [col], "_n", "_before", by=[group])
+    return placed.select(group, col, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias(f"r{col}"))
 
 
 def feature_ranking(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -181,14 +161,13 @@ def applicant_bootstrap_sample(spark: SparkSession, root: str, n: int = 50, seed
         F.col("draw").cast("int"), "applicant_id")
 
 
-def forest_importance(df: DataFrame, features: list[str], label: str, seed: int = 11) -> DataFrame:
-    """Impurity importance of each feature from a small entropy forest, descending."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
+def forest_importance(df: DataFrame, names: list[str], label: str, seed: int = 11) -> DataFrame:
+    """Impurity importance of each entry of the vector ``features`` from a small entropy forest, descending."""
     forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=5, impurity="entropy",
                                     featureSubsetStrategy="0.5", minInstancesPerNode=2, maxDepth=30, seed=seed)
-    model = forest.fit(assembler.transform(df.withColumn(label, F.col(label).cast("double"))))
+    model = forest.fit(df.withColumn(label, F.col(label).cast("double")))
     weights = model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(features, weights), key=lambda t: (-t[1], t[0]))
+    ranked = sorted(zip(names, weights), key=lambda t: (-t[1], t[0]))
     return df.sparkSession.createDataFrame(
         [(i + 1, f, float(w)) for i, (f, w) in enumerate(ranked)], "position int, forest_feature string, importance double")
 
@@ -196,7 +175,7 @@ def forest_importance(df: DataFrame, features: list[str], label: str, seed: int
 def importance_vs_spearman(spark: SparkSession, root: str) -> DataFrame:
     """Forest importance ranking beside the Spearman ranking, position by position."""
     filled = _filled_distinct(spark, root)
-    importance = forest_importance(filled, MEASURES, "target")
+    importance = forest_importance(*encode_categories(filled, {}, MEASURES), "target")
     spear = feature_ranking(filled, MEASURES, "target").select(
         F.col("spearman_rank").alias("position"), F.col("feature").alias("spearman_feature"), "spearman")
     return importance.join(spear, "position").select("position", "forest_feature", "importance",
@@ -204,14 +183,9 @@ def importance_vs_spearman(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_model_inputs(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Distinct rows, measures filled with 0, both categories one-hot encoded."""
+    """Distinct rows, measures filled with 0, with the vector ``features`` of measures and one-hot categories; its names."""
     clean = fill_constant(df.distinct(), 0.0, MEASURES)
-    areas = distinct_values(clean, "area_classification")
-    branches = distinct_values(clean, "branch_of_bank")
-    clean = one_hot(clean, "area_classification", "area_class_", areas)
-    clean = one_hot(clean, "branch_of_bank", "branch_", branches)
-    features = MEASURES + [f"area_class_{v}" for v in areas] + [f"branch_{v}" for v in branches]
-    return clean, features
+    return encode_categories(clean, {"area_classification": "area_class_", "branch_of_bank": "branch_"}, MEASURES)
 
 
 def score_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int = 42):
@@ -227,11 +201,10 @@ def score_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int
     train = split.filter(~F.col("is_test")).withColumn("label", F.col("target").cast("double"))
     test = split.filter(F.col("is_test"))
     n_train = train.count()
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = LogisticRegression(labelCol="label", featuresCol="features", regParam=1.0 / (c * max(n_train, 1)),
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=200).fit(assembler.transform(train))
-    scored = model.transform(assembler.transform(test))
+                               maxIter=200).fit(train)
+    scored = model.transform(test)
     prob = vector_to_array("probability")[1]
     scores = scored.select("applicant_id", prob.cast("double").alias("probability"),
                            (prob > 0.5).cast("int").alias("prediction"), "target")

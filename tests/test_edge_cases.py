@@ -1,10 +1,11 @@
 """Inputs without values, values at an edge, and strings that only nearly have the right form."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import hex_id_to_number
-from tabular_spark.operators import models, ordering, profile
+from tabular_spark.operators import features, models, ordering, profile
 from tabular_spark.plans import credit, log_audit
 from tabular_spark.sources import ingest
 
@@ -53,3 +54,25 @@ def test_blanks_around_ids_are_written(spark, scratch_dir):
     clean = spark.createDataFrame([("1_24", " a", "p ", 1)], "part string, dev_id string, post_id string, praise int")
     log_audit.write_reaction_parts(clean, f"{scratch_dir}/parts")
     assert [r.value for r in spark.read.text(f"{scratch_dir}/parts").collect()] == [" a\tp \t1"]
+
+
+def test_quantiles_match_numpy_in_every_group(spark):
+    values = {"a": [3.0, 1.0, 1.0, 2.0, 9.5], "b": [7.0], None: [2.0, 4.0], "none": []}
+    rows = [(g, v) for g, found in values.items() for v in [*found, None]]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.quantiles for r in ordering.quantiles(df, "v", [0.0, 0.3, 0.5, 1.0], ["g"]).collect()}
+    assert got.keys() == {"a", "b", None}
+    for g, found in got.items():
+        assert found == pytest.approx(list(np.quantile(values[g], [0.0, 0.3, 0.5, 1.0])))
+    assert ordering.quantiles(df.where("v > 100"), "v", [0.5]).count() == 0
+    assert tuple(profile.box_summary(df.where("v > 100"), "v").first()) == (0, *[None] * 6, 0)
+
+
+def test_any_number_of_categories_is_encoded(spark):
+    df = spark.range(12_000).select(F.when(F.col("id") > 0, F.format_string("%05d", "id")).alias("c"), F.lit(2.0).alias("x"),
+                                    F.lit(None).cast("string").alias("empty"))
+    encoded, names = features.encode_categories(df, {"c": "c_", "empty": "e_"}, ["x"])
+    assert names == ["x", *[f"c_{i:05d}" for i in range(1, 12_000)]]
+    rows = {r.c: r.features for r in encoded.where("c IS NULL OR c = '00007'").collect()}
+    assert rows[None].toArray().nonzero()[0].tolist() == [0]
+    assert rows["00007"].toArray().nonzero()[0].tolist() == [0, 7]
