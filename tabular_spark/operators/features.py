@@ -50,10 +50,13 @@ def column_median(df: DataFrame, col: str) -> Column:
     return quantiles(df, col, [0.5]).select(F.col("quantiles")[0]).scalar()
 
 
-def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    """Nulls in ``col`` become the interpolated median of their group (null if the group has none)."""
-    medians = quantiles(df, col, [0.5], by).select(*by, F.col("quantiles")[0].alias("_group_median"))
-    joined = df.join(medians, list(by), "left")
+def fill_group_median(df: DataFrame, col: str, by: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
+    """Nulls in ``col`` become the interpolated median of their group (null if the group has none).
+
+    Medians are those of ``stats_from``, by default of ``df`` itself.
+    """
+    medians = quantiles(df if stats_from is None else stats_from, col, [0.5], by)
+    joined = df.join(medians.select(*by, F.col("quantiles")[0].alias("_group_median")), list(by), "left")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_group_median"))).drop("_group_median") \
         .select(*df.columns)
 

@@ -188,28 +188,35 @@ def risk_model_inputs(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return encode_categories(clean, {"area_classification": "area_class_", "branch_of_bank": "branch_"}, MEASURES)
 
 
-def score_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int = 42):
-    """Splits 60/40 (exact, seeded), fits L2 logistic regression on train, scores test.
+def fit_risk(df: DataFrame, c: float = 1.0, test_ratio: float = 0.4, seed: int = 42):
+    """Splits distinct rows 60/40 (exact, seeded) and fits L2 logistic regression on the training rows.
 
-    Returns (scores, accuracy, training rows, feature names).
-    The L2 strength follows the ``C`` convention: the summed log-loss times C
+    Returns all rows with ``is_test``, a function that adds ``probability`` and ``prediction`` to such rows, and the
+    feature names. The L2 strength follows the ``C`` convention: the summed log-loss times C
     plus half the squared weights, i.e. ``regParam = 1 / (C * n_train)`` on
     MLlib's mean loss, without standardisation and with a free intercept.
     """
     clean, features = risk_model_inputs(df)
     split = split_random(clean, "applicant_id", test_ratio, seed, rounding="ceil")
     train = split.filter(~F.col("is_test")).withColumn("label", F.col("target").cast("double"))
-    test = split.filter(F.col("is_test"))
     n_train = train.count()
     model = LogisticRegression(labelCol="label", featuresCol="features", regParam=1.0 / (c * max(n_train, 1)),
-                               elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=200).fit(train)
-    scored = model.transform(test)
-    prob = vector_to_array("probability")[1]
-    scores = scored.select("applicant_id", prob.cast("double").alias("probability"),
-                           (prob > 0.5).cast("int").alias("prediction"), "target")
+                               elasticNetParam=0.0, standardization=False, fitIntercept=True, probabilityCol="_both",
+                               predictionCol="_class", maxIter=200).fit(train)
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = model.transform(rows).withColumn("probability", vector_to_array("_both")[1])
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+    return split, score, features
+
+
+def score_risk(df: DataFrame, **options):
+    """Held-out scores of the risk model; see ``fit_risk``. Returns (scores, accuracy, training rows, feature names)."""
+    split, score, features = fit_risk(df, **options)
+    scores = score(split.filter("is_test")).select("applicant_id", "probability", "prediction", "target")
     accuracy = scores.agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
-    return scores.drop("target"), accuracy, train, features
+    return scores.drop("target"), accuracy, split.filter("NOT is_test"), features
 
 
 def write_risk_study(spark: SparkSession, root: str, path: str) -> None:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import ceil_category
 from tabular_spark.operators import profile
 from tabular_spark.operators.audit import value_counts
+from tabular_spark.operators.features import column_median, encode_categories
 from tabular_spark.operators.splits import split_by_hash, split_random, split_stratified
+from tabular_spark.session import checkpoint_root
 from tabular_spark.sources.tables import read_table
 
 NUMERIC = ["district_id", "longitude", "latitude", "housing_median_age", "total_rooms", "total_bedrooms",
            "population", "households", "median_income", "median_house_value"]
+PRICE = NUMERIC[-1]
 # Income strata: ceil(median_income / 1.5) capped at 5.
 INCOME_STEP = 1.5
 INCOME_CAP = 5
@@ -62,6 +66,38 @@ def district_stratified_split(spark: SparkSession, root: str, seed: int = 42) ->
     return split_stratified(income_strata(spark, root), "district_id", "income_cat", 5, seed)
 
 
+def price_model_errors(districts: DataFrame, is_test: str, seed: int = 42) -> DataFrame:
+    """Errors of three models of the median house value on the test districts, learned from the others only.
+
+    The models are the mean value, least squares and a forest, over all measures and the ocean proximity. A missing
+    number of bedrooms becomes the median of the training districts.
+    """
+    checkpoint_root(districts.sparkSession)
+    bedrooms = column_median(districts.filter(~F.col(is_test)), "total_bedrooms")
+    filled = districts.withColumn("total_bedrooms", F.coalesce("total_bedrooms", bedrooms))
+    ready = encode_categories(filled, {"ocean_proximity": "ocean_"}, NUMERIC[1:-1])[0].select("features", PRICE, is_test).checkpoint()
+    train = ready.filter(~F.col(is_test))
+    models = {
+        "linear": LinearRegression(labelCol=PRICE, predictionCol="linear"),
+        "forest": RandomForestRegressor(labelCol=PRICE, predictionCol="forest", numTrees=60, maxDepth=12, seed=seed),
+    }
+    scored = ready.withColumn("mean", train.agg(F.avg(PRICE)).scalar())
+    for model in models.values():
+        scored = model.fit(train).transform(scored)
+    errors = scored.select(is_test, F.inline(F.array(*[F.struct(F.lit(m).alias("model"), (F.col(m) - F.col(PRICE)).alias("error"))
+                                                       for m in ("mean", *models)])))
+    tested = F.when(F.col(is_test), F.col("error"))
+    return errors.groupBy("model").agg(
+        F.count_if(~F.col(is_test)).alias("n_train"), F.count_if(is_test).alias("n_test"),
+        F.sqrt(F.avg(tested * tested)).alias("rmse"), F.avg(F.abs(tested)).alias("mae"))
+
+
+def district_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """How well house values follow from the other measures, on a test set with a fifth of every income stratum."""
+    split = district_stratified_split(spark, root).select("district_id", "is_test")
+    return price_model_errors(_districts(spark, root).join(split, "district_id"), "is_test")
+
+
 def _describe_sql() -> str:
     parts = [f"SELECT '{c}' AS column_name, COUNT({c})::BIGINT AS count, AVG({c}) AS mean, stddev_samp({c}) AS std, "
              f"MIN({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import (assign_bin, blank_to_null, cap_values, fixed_width_bin,
                                              nan_to_null, strip_whitespace)
 from tabular_spark.operators.features import column_median, column_mode, fill_group_median
-from tabular_spark.operators.ordering import prefix_sum
+from tabular_spark.operators.ordering import prefix_sum, with_row_index
+from tabular_spark.operators.splits import seeded_order_key
+from tabular_spark.session import checkpoint_root
 from tabular_spark.sources.io import write_predictions
 from tabular_spark.sources.tables import read_table
 
@@ -206,23 +210,30 @@ def write_passenger_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("set").parquet(path)
 
 
-def prepare_passengers(df: DataFrame, train_ports: DataFrame) -> DataFrame:
-    """Model inputs from one passenger table, imputed with that table's own statistics.
+def sex_code() -> Column:
+    return F.when(F.col("sex") == "female", 0).when(F.col("sex") == "male", 1)
+
 
-    sex -> 0/1 (other values take the table's most frequent code), missing
-    port -> the table's most frequent port, port -> position among the sorted
-    training ports, missing age -> table median, missing fare -> median of the
-    same class.
+def prepare_passengers(df: DataFrame, train_ports: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
+    """Model inputs from one passenger table, imputed with its own statistics or those of ``stats_from``.
+
+    sex -> 0/1 (other values take the most frequent code), missing
+    port -> the most frequent port, port -> position among the sorted
+    training ports, missing age -> median, missing fare -> median of the
+    same class. With ``stats_from`` a port without a code counts as missing,
+    and a class without a median takes that of all fares.
     """
-    sex_code = F.when(F.col("sex") == "female", 0).when(F.col("sex") == "male", 1)
-    coded = df.withColumn("sex_code", sex_code)
-    coded = coded.withColumn("sex_code", F.coalesce("sex_code", column_mode(coded, "sex_code")).cast("int"))
-    coded = coded.withColumn("embarked", F.coalesce("embarked", column_mode(df, "embarked")))
-    coded = coded.withColumn("age", F.coalesce("age", column_median(df, "age")))
-    coded = fill_group_median(coded, "fare", ["pclass"])
+    stats = df if stats_from is None else stats_from
+    coded = df.withColumn("sex_code", F.coalesce(sex_code(), column_mode(stats, sex_code())).cast("int"))
     ports = train_ports.select(F.col("embarked").alias("_port"), F.col("port_code"))
-    coded = coded.join(F.broadcast(ports), coded["embarked"] == ports["_port"], "left").drop("_port")
-    return coded
+    if stats_from is not None:
+        coded = coded.join(ports.select("_port"), F.col("embarked") == F.col("_port"), "left").withColumn("embarked", F.col("_port")).drop("_port")
+    coded = coded.withColumn("embarked", F.coalesce("embarked", column_mode(stats, "embarked")))
+    coded = coded.withColumn("age", F.coalesce("age", column_median(stats, "age")))
+    coded = fill_group_median(coded, "fare", ["pclass"], stats)
+    if stats_from is not None:
+        coded = coded.withColumn("fare", F.coalesce("fare", column_median(stats, "fare")))
+    return coded.join(ports, F.col("embarked") == F.col("_port"), "left").drop("_port")
 
 
 def port_codes(train: DataFrame) -> DataFrame:
@@ -259,6 +270,33 @@ def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(test).select("passenger_id", F.col("prediction").cast("int").alias("survived"))
 
 
+def cross_validate_rules(passengers: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Right predictions of the gender rule, the rate table and the forest on passengers they haven't seen.
+
+    Passengers are dealt to folds in a seeded order. Each fold is predicted from the others, which also give the
+    statistics that fill its gaps.
+    """
+    checkpoint_root(passengers.sparkSession)
+    keyed = passengers.withColumn("_order", seeded_order_key("passenger_id", seed))
+    place = with_row_index(keyed, ["_order", "passenger_id"], "_place", bucket=F.conv(F.substring("_order", 1, 4), 16, 10).cast("int"))
+    dealt = place.withColumn("fold", F.col("_place") % folds).drop("_order", "_place").checkpoint()
+    right = []
+    for fold in range(folds):
+        train, test = dealt.filter(F.col("fold") != fold), dealt.filter(F.col("fold") == fold)
+        ready = prepare_passengers(dealt, port_codes(train), train).withColumn("survived", F.col("survived").cast("double")).checkpoint()
+        forest = forest_pipeline().fit(ready.filter(F.col("fold") != fold)).transform(ready.filter(F.col("fold") == fold))
+        predictions = {"gender": test.withColumn("guess", gender_rule()), "rate": rate_rule(test, train).withColumnRenamed("rate_rule", "guess"),
+                       "forest": forest.withColumnRenamed("prediction", "guess")}
+        right += [p.select(F.lit(rule).alias("rule"), (F.col("guess") == F.col("survived")).alias("right")) for rule, p in predictions.items()]
+    return (reduce(DataFrame.unionByName, right).groupBy("rule").agg(F.count("*").alias("n"), F.count_if("right").alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("n")))
+
+
+def passenger_rules_crossval(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the three ways to predict survival, each passenger predicted from two thirds of the others."""
+    return cross_validate_rules(_train(spark, root))
+
+
 # DuckDB SQL stating the exact results of the passenger queries.
 SURVIVAL_RATES_SQL = """
 SELECT sex, COUNT(*)::BIGINT AS n, SUM(survived)::BIGINT AS survivors, SUM(survived) / COUNT(*) AS rate
