@@ -7,8 +7,7 @@ matrices of the features.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -136,7 +135,72 @@ def one_vs_rest(regularisation_c: float, n_rows: int, label: str = "label", feat
                      featuresCol=features, parallelism=parallelism)
 
 
-def parallel_fits(jobs, threads: int = 4):
-    """Runs independent fits concurrently (each fit is a sequence of Spark jobs)."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(lambda job: job(), jobs))
+def _summed(df: DataFrame, sums) -> np.ndarray:
+    """Totals over all rows of the arrays that ``sums`` makes of each batch; tasks add up before anything is shuffled."""
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [sums(batch) for batch in batches if len(batch)]
+        if found:
+            total = np.sum(found, axis=0)
+            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    totals = df.mapInPandas(per_task, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    return totals.orderBy("place").toPandas()["value"].to_numpy()
+
+
+def cross_validated_logistic(df: DataFrame, features: Sequence[str], label: str, fold: str, classes: int, folds: int,
+                             penalties: Sequence[float], tolerance: float = 1e-9, max_passes: int = 200) -> np.ndarray:
+    """Accuracy on each fold (columns) of one-vs-rest logistic models with each penalty C (rows), fitted on the others.
+
+    Newton's method moves all models at once: a pass over the rows sums the loss, gradient and second derivatives of
+    every model, so there are as many passes as the slowest model needs, not as many fits as there are models. A step
+    that raises a model's loss is halved. ``label`` and ``fold`` count from 0; an empty fold has accuracy 0.
+    """
+    d = len(features) + 1
+    shape = (len(penalties), folds, classes)
+    ridge = np.repeat(1.0 / np.asarray(penalties), folds * classes)[:, None] * np.r_[0.0, np.ones(d - 1)]
+    left_out, positive = (np.indices(shape)[axis].ravel() for axis in (1, 2))
+
+    def matrix(batch: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([np.ones(len(batch)), batch[list(features)].to_numpy(float)])
+
+    def derivatives(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def sums(batch: pd.DataFrame) -> np.ndarray:
+            x = matrix(batch)
+            used = batch[fold].to_numpy()[:, None] != left_out
+            y = batch[label].to_numpy()[:, None] == positive
+            z = x @ theta.T
+            p = np.exp(-np.logaddexp(0, -z))
+            loss = (used * np.logaddexp(0, np.where(y, -z, z))).sum(axis=0)
+            slope = (used * (p - y)).T @ x
+            bend = (used * p * (1 - p)).T @ (x[:, :, None] * x[:, None, :]).reshape(len(x), d * d)
+            return np.column_stack([loss, slope, bend]).ravel()
+
+        total = _summed(df, sums).reshape(len(theta), 1 + d + d * d)
+        return (total[:, 0] + (ridge * theta ** 2).sum(axis=1) / 2, total[:, 1:d + 1] + ridge * theta,
+                total[:, d + 1:].reshape(-1, d, d) + ridge[:, :, None] * np.eye(d) + 1e-12 * np.eye(d))
+
+    theta = np.zeros((len(ridge), d))
+    if df.isEmpty():
+        return np.zeros(shape[:2])
+    loss, slope, bend = derivatives(theta)
+    share = np.ones(len(theta))
+    for _ in range(max_passes):
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        gain = (step * slope).sum(axis=1)
+        moving = (gain > tolerance * (1 + loss)) & (share > 1e-9)
+        if not moving.any():
+            break
+        tried = theta - np.where(moving, share, 0.0)[:, None] * step
+        new = derivatives(tried)
+        better = moving & (new[0] <= loss)
+        share = np.where(better, np.minimum(1.0, 2 * share), np.where(moving, share / 2, share))
+        theta[better], loss[better], slope[better], bend[better] = tried[better], new[0][better], new[1][better], new[2][better]
+
+    def right(batch: pd.DataFrame) -> np.ndarray:
+        guesses = (matrix(batch) @ theta.T).reshape(-1, *shape).argmax(axis=3)
+        scored = batch[fold].to_numpy()[:, None] == np.arange(folds)
+        hits = (guesses == batch[label].to_numpy()[:, None, None]) & scored[:, None, :]
+        return np.concatenate([hits.sum(axis=0).ravel(), scored.sum(axis=0)]).astype(float)
+
+    counts = _summed(df, right)
+    return counts[:-folds].reshape(shape[:2]) / np.maximum(counts[-folds:], 1)

@@ -89,24 +89,11 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int, seed: int)
 
 def flower_logistic_cv(spark: SparkSession, root: str, folds: int = 3, seed: int = 42) -> DataFrame:
     """Mean 3-fold stratified accuracy of each penalty candidate; the best one is chosen."""
-    data = _assembled(stratified_folds(flower_labels(spark, root), "label", "flower_id", folds, seed),
-                      MEASUREMENTS).select("fold", "label", "features").cache()
-    sizes = {r.fold: r.n for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-
-    def job(k, c, f):
-        def run():
-            train = data.filter(F.col("fold") != f)
-            test = data.filter(F.col("fold") == f)
-            model = models.one_vs_rest(c, total - sizes.get(f, 0), parallelism=1).fit(train)
-            acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-            return k, acc if acc is not None else 0.0
-        return run
-
-    jobs = [job(k, c, f) for k, c in enumerate(CV_CANDIDATES) for f in range(folds)]
-    results = models.parallel_fits(jobs, threads=12)
+    dealt = stratified_folds(flower_labels(spark, root), "label", "flower_id", folds, seed)
+    data = dealt.select("fold", "label", *MEASUREMENTS).cache()
+    accuracy = models.cross_validated_logistic(data, MEASUREMENTS, "label", "fold", len(SPECIES_CODES), folds, CV_CANDIDATES)
     data.unpersist()
-    mean_acc = {k: sum(a for kk, a in results if kk == k) / folds for k in range(len(CV_CANDIDATES))}
+    mean_acc = accuracy.mean(axis=1)
     best = max(range(len(CV_CANDIDATES)), key=lambda k: (mean_acc[k], -k))
     rows = [(k, float(CV_CANDIDATES[k]), float(mean_acc[k]), k == best) for k in range(len(CV_CANDIDATES))]
     return spark.createDataFrame(rows, "k int, c double, mean_accuracy double, chosen boolean")

@@ -145,3 +145,15 @@ def test_stratified_folds_balance(spark, sf001):
         per.setdefault(r.label, []).append(r["count"])
     for sizes in per.values():
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_joint_cross_validation_equals_separate_fits(spark, sf001):
+    data = FL.stratified_folds(FL.flower_labels(spark, sf001), "label", "flower_id", 3, 42).cache()
+    penalties = [0.01, 1.0, 1000.0]
+    together = models.cross_validated_logistic(data, FL.MEASUREMENTS, "label", "fold", 3, 3, penalties)
+    for i, c in enumerate(penalties):
+        test = data.where("fold = 1")
+        fitted = FL.fit_ovr(data.where("fold <> 1"), FL.MEASUREMENTS, c)
+        scored = fitted.transform(FL._assembled(test, FL.MEASUREMENTS))
+        assert together[i, 1] == pytest.approx(scored.where("prediction = label").count() / test.count(), abs=0.011)
+    assert models.cross_validated_logistic(data.limit(0), FL.MEASUREMENTS, "label", "fold", 3, 3, penalties).tolist() == [[0.0] * 3] * 3
