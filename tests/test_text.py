@@ -98,3 +98,16 @@ def test_ingest_posts_rejects_repeated_ids(spark, scratch_dir):
         .write.parquet(path)
     with pytest.raises(ValueError):
         C.ingest_posts(spark, scratch_dir)
+
+
+def test_factors_rebuild_the_counts_they_were_taken_from(spark, tmp_path):
+    lines = ["a b b", "b c", "", "a a c d", "d"]
+    spark.createDataFrame(list(enumerate(lines)), "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
+    factors = {(r.factor, r.id): np.array(r["values"]) for r in C.corpus_factors(spark, str(tmp_path)).collect()}
+    spectrum = [r.sigma for r in C.corpus_spectrum(spark, str(tmp_path)).orderBy("index").collect() if r.kept]
+    counts = np.array([[line.split().count(t) for t in "abcd"] for line in lines], float)
+    u = np.array([factors["u", i] for i in range(5)])
+    v = np.array([factors["v", i] for i in range(4)])
+    assert u.shape == (5, len(spectrum)) and v.shape == (4, len(spectrum))
+    assert np.allclose(u * spectrum @ v.T, counts @ v @ v.T)
+    assert np.allclose(v.T @ v, np.eye(len(spectrum)))
