@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sql_helpers import assert_matches_sql
 from tabular_spark.operators import text
+from tabular_spark.operators.factors import COLUMNS, decompose, factor_rows, rebuilt_tiles
 from tabular_spark.plans import corpus as C
 
 EXACT = [
@@ -79,15 +80,46 @@ def test_small_lsa_case(spark, scratch_dir):
     lines = ["a a b", "a b", "", "c c c d", "b c d"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, text string")
     model = C.CorpusModel(df)
-    assert np.allclose(model.spectrum, [3.447167, 2.655964, 1.007931, 0.216728], atol=1e-6)
+    assert np.allclose(model.factors.sigma, [3.447167, 2.655964, 1.007931, 0.216728], atol=1e-6)
     assert model.k == 3
-    kept = text.rebuilt_weights(model.lines_with_counts(), "line_no", model.basis, "threshold")
     got = {}
-    for r in kept.collect():
+    for r in text.rebuilt_terms(model.factors, "line_no", model.k).collect():
         got.setdefault(r.line_no, set()).add(r.term_id)
     assert got == {0: {0, 1}, 1: {0, 1}, 3: {2, 3}, 4: {1, 2, 3}}
 
 
+def test_factors_of_many_tiles_match_one_dense_svd(spark):
+    # Rank 7 of 13 columns, with a repeated row, a row and a column of zeros, and values over nine orders of magnitude.
+    draw = np.random.default_rng(5)
+    a = draw.integers(0, 4, (21, 7)) @ (10.0 ** -np.arange(7)[:, None] * draw.integers(0, 3, (7, 13)))
+    a[3], a[4], a[:, 5] = a[2], 0, 0
+    rows = spark.createDataFrame([(i * 10, list(range(13)), row.tolist()) if row.any() else (i * 10, None, None)
+                                  for i, row in enumerate(a)], "id long, columns array<long>, cells array<double>")
+    u, sigma, vt = np.linalg.svd(a, full_matrices=False)
+    sigma = sigma[sigma > 1e-9 * sigma[0]]
+    factors = decompose(rows, 13, tile=4)
+    assert np.allclose(factors.sigma, sigma, rtol=0, atol=1e-13 * sigma[0])
+    assert np.allclose(decompose(rows, 13, vectors=False, tile=4).sigma, factors.sigma)
+    k = 4
+    want = (u[:, :k] * sigma[:k]) @ vt[:k]
+    cells = rebuilt_tiles(factors, k, lambda ids, columns, tile: [
+        (i, c, w) for i, row in zip(ids, tile) for c, w in zip(columns, row)]).collect()
+    assert len(cells) == a.size
+    assert all(math.isclose(w, want[i // 10, c], abs_tol=1e-10) for i, c, w in cells)
+    v = np.zeros((13, k))
+    for kind, i, values in factor_rows(factors, k, rows_at_once=2).collect():
+        if kind == COLUMNS:
+            v[i] = values
+    assert np.allclose(v.T @ v, np.eye(k))
+
+
+def test_a_corpus_of_blank_lines_has_no_factors(spark, tmp_path):
+    spark.createDataFrame([(1, ""), (2, " ")], "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
+    root = str(tmp_path)
+    assert [C.corpus_spectrum(spark, root).count(), C.corpus_factors(spark, root).count()] == [0, 0]
+    assert [tuple(r) for r in C.denoise_documents(spark, root).orderBy("line_no").collect()] == [(1, ""), (2, "")]
+
+
 def test_choose_rank_keeps_equality():
     assert text.choose_rank(np.array([5.0, 4.0, 1.0]), 0.9) == 3
 
