@@ -1,8 +1,8 @@
 """Near-duplicate detection with SimHash fingerprints and BK-trees.
 
 Fingerprints within ``radius`` bits must agree in all but ``radius`` of a few bands of bits. Every choice of agreeing
-bands is a shard key, so each pair of near fingerprints meets in at least one shard, and shards stay small as the
-corpus grows. A shard holds its distinct fingerprints in a BK-tree, which is searched with each of them.
+bands is a shard key, so each pair of near fingerprints meets in at least one shard. A shard in which too many meet is
+dealt out again by bands of its other bits, which bounds its size whatever the corpus holds. A shard holds its distinct fingerprints in a BK-tree, which is searched with each of them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_spark.llm.graph import components
@@ -116,19 +116,37 @@ def spanning_links(values: list[int], radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def shard_masks(radius: int) -> list[int]:
-    """Bit masks of which two numbers within ``radius`` bits agree on at least one."""
-    bands = [int(sum(1 << int(bit) for bit in band)) for band in np.array_split(np.arange(BITS), radius + 3)]
-    return [sum(chosen) for chosen in combinations(bands, len(bands) - radius)]
+def shard_masks(radius: int, shared: int = 0) -> list[int]:
+    """Masks of which two numbers within ``radius`` bits that agree on the bits of ``shared`` agree on at least one."""
+    free = [bit for bit in range(BITS) if not shared >> bit & 1]
+    bands = [sum(1 << int(bit) for bit in band) for band in np.array_split(free, radius + 3)]
+    return [shared + sum(chosen) for chosen in combinations(bands, len(bands) - radius)]
 
 
-def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
-    """Links (``a``, ``b``) between the distinct numbers in column ``print`` that connect all those within ``radius``."""
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in shard_masks(radius)]
-    keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("value"))
-                     for i, m in enumerate(signed)])
-    shards = (prints.select("print", F.explode(keys).alias("shard"))
-              .groupBy("shard").agg(F.collect_list("print").alias("prints")).where("size(prints) > 1"))
+def _signed(masks: list[int]) -> Column:
+    return F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks])
+
+
+def _deal(prints: DataFrame, masks: Column) -> DataFrame:
+    """A row for every fingerprint and shard that it belongs to."""
+    return prints.select("print", F.explode(F.transform(masks, lambda m: F.struct(
+        m.alias("mask"), F.col("print").bitwiseAND(m).alias("value")))).alias("shard"))
+
+
+def near_links(prints: DataFrame, radius: int = 2, crowd: int = 2048) -> DataFrame:
+    """Links (``a``, ``b``) between the distinct numbers in column ``print`` that connect all those within ``radius``.
+
+    Shards of more than ``crowd`` numbers are split. For a radius of 2 the parts agree on all but 11 bits or fewer, so
+    they hold 2048 numbers at most.
+    """
+    masks = shard_masks(radius)
+    dealt = _deal(prints, _signed(masks))
+    crowded = dealt.groupBy("shard").count().where(F.col("count") > crowd).select("shard")
+    finer = F.array(*[F.struct(_signed([m])[0].alias("mask"), _signed(shard_masks(radius, m)).alias("parts")) for m in masks])
+    parts = F.filter(finer, lambda f: f["mask"] == F.col("shard.mask"))[0]["parts"]
+    members = (dealt.join(crowded, "shard", "left_anti").select("print", "shard")
+               .union(_deal(dealt.join(crowded, "shard", "left_semi"), parts).distinct()))
+    shards = members.groupBy("shard").agg(F.collect_list("print").alias("prints")).where("size(prints) > 1")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -61,7 +61,8 @@ def test_tree_finds_what_a_scan_finds():
         assert sorted(tree.within(q, 2)) == sorted(v for v in values if (v ^ q).bit_count() <= 2)
 
 
-def test_near_links_connect_all_near_fingerprints(spark):
+@pytest.mark.parametrize("crowd", [2048, 3])
+def test_near_links_connect_all_near_fingerprints(spark, crowd):
     rng = random.Random(2)
     seeds = [rng.getrandbits(64) for _ in range(60)]
     values = set(seeds)
@@ -70,7 +71,7 @@ def test_near_links_connect_all_near_fingerprints(spark):
             v ^= 1 << rng.randrange(64) | 1 << rng.randrange(64)
             values.add(v)
     prints = {int(np.uint64(v).astype(np.int64)): v for v in values}
-    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long"), 2)
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long"), 2, crowd)
     found = {r.node: r.root for r in graph.components(links).collect()}
     want = components_of(near_pairs(prints, 2), prints)
     assert {p: found.get(p, p) for p in prints} == want
