@@ -51,6 +51,7 @@ class Element:
     skipped: bool
     path: str
     inside: dict[int, float] = default(default_factory=dict)  # content below each child
+    headings: int = 0
 
 
 @dataclass
@@ -154,16 +155,18 @@ def path_scores(pieces: list[Piece], reach: int = 2) -> np.ndarray:
 
 
 def _container(pieces: list[Piece], content: np.ndarray) -> Element:
-    """The smallest group of elements that holds all but a tenth of the content, its headings included."""
-    total = 0.0
+    """The smallest group of elements that holds all headings and all but a tenth of the content."""
     children: dict[int, dict[int, Element]] = {}
+    headings = 0
     for piece, is_content in zip(pieces, content):
         heading = piece.element.tag in HEADINGS
+        headings += heading
         weight = float(len(piece.text)) if is_content or heading else 0.0
-        total += weight
         child, parent = piece.element, piece.element.parent
+        child.headings += heading
         while weight and parent:
-            parent.inside[id(child)] = parent.inside.get(id(child), 0.0) + weight + (1e12 if heading else 0.0)
+            parent.inside[id(child)] = parent.inside.get(id(child), 0.0) + weight
+            parent.headings += heading
             children.setdefault(id(parent), {})[id(child)] = child
             child, parent = parent, parent.parent
     top = pieces[0].element
@@ -172,7 +175,7 @@ def _container(pieces: list[Piece], content: np.ndarray) -> Element:
     while top.inside and top.tag not in {"article", "main"}:
         key, weight = max(top.inside.items(), key=lambda item: item[1])
         child = children[id(top)][key]
-        if child.tag not in GROUPS or weight < 0.9 * sum(top.inside.values()):
+        if child.tag not in GROUPS or child.headings < headings or weight < 0.9 * sum(top.inside.values()):
             break
         top = child
     return top

@@ -26,6 +26,15 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div><div><h1>Title</h1></div><p>The body, at last.</p></div>", "Title The body, at last."),
+    ("<div><p>A long lead, with no heading of its own.</p></div><div><h2>One</h2><p>Short.</p><h2>Two</h2><p>Short.</p></div>",
+     "A long lead, with no heading of its own. One Short. Two Short."),
+])
+def test_text_beside_a_wrapped_heading_stays(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_main_text_of_deep_and_long_pages():
     assert main_text.main_text("<div>" * 3000 + "deep text") == "deep text"
     assert len(main_text.main_text("<p>word word.</p>" * 20_000)) == 20_000 * 11 - 1
