@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field as default
 
 import numpy as np
@@ -31,10 +32,13 @@ GROUPS = {"html", "body", "main", "article", "section", "div", "table", "tbody",
 # Never main text, whatever is in them.
 SKIPPED = {"nav", "aside", "form", "footer", "button", "select", "dialog", "menu", "svg", "iframe", "object", "head"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-SKIPPED_NAMES = re.compile(
+# Words in class names and ids that tell of such elements, unless most of the page has them.
+TELLING = re.compile(
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscri\w+|sidebar|menu|nav|"
-    r"navbar|navigation|breadcrumbs?|footer|masthead|comments?|commentlist|disqus|repl(?:y|ies)|respond|share|sharing|social|"
-    r"related|recommended|login|signup|search|pagination|toolbar|widget)\Z")
+    r"navbar|navigation|breadcrumbs?|footer|masthead|(?P<comments>comments?|commentlist|disqus|repl(?:y|ies)|respond)|share|sharing|"
+    r"social|related|recommended|login|signup|search|pagination|toolbar|widget)\Z")
+# A name with one of these describes the page around such an element: "no-sidebar", "comments-open".
+STATES = {"has", "no", "with", "without", "open", "closed"}
 
 ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 MARKUP = re.compile(
@@ -50,6 +54,8 @@ class Element:
     parent: Element | None
     skipped: bool
     path: str
+    words: frozenset[str] = frozenset()  # telling words in its names and those around it
+    marked: bool = False  # is or is in an <article> or <main> whose own names have no telling word
     inside: dict[int, float] = default(default_factory=dict)  # content below each child
     headings: int = 0
 
@@ -63,21 +69,27 @@ class Piece:
     breaks: bool
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Element | None) -> bool:
+def _is_boilerplate(tag: str, values: dict[str, str], parent: Element | None) -> bool:
     if tag in SKIPPED or tag == "header" and not _within(parent, {"article", "main"}):
         return True
-    if not attributes or tag in {"html", "body", "main"}:
+    if tag in {"html", "body", "main"}:
         return False
-    values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    if values.get("role", "").lower() in SKIPPED_ROLES or values.get("aria-hidden") == "true":
-        return True
-    if "display:none" in values.get("style", "").replace(" ", "").lower():
-        return True
-    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+    return (values.get("role", "").lower() in SKIPPED_ROLES or values.get("aria-hidden") == "true"
+            or "display:none" in values.get("style", "").replace(" ", "").lower())
+
+
+def _telling_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The telling words in an element's names; all about comments count as one.
+
+    Names of an article often end in its topic, so only their first words count.
+    """
+    found = set()
+    for name in f"{values.get('class', '')} {values.get('id', '')}".split() if tag not in {"html", "body", "main"} else []:
         words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
-        if not {"has", "no", "with", "without"} & set(words) and any(SKIPPED_NAMES.match(w) for w in words):
-            return True
-    return False
+        if not STATES & set(words):
+            matches = map(TELLING.match, words[:1] if tag == "article" else words)
+            found |= {"comments" if m["comments"] else m[0] for m in matches if m}
+    return found
 
 
 def _within(element: Element | None, tags: set[str]) -> bool:
@@ -101,7 +113,7 @@ def _close(element: Element, tags: set[str], until: set[str]) -> Element:
 
 
 def parse(page: str) -> list[Piece]:
-    """The texts of a page in order, each with its element; markup, scripts, styles and skipped elements are left out.
+    """The texts of a page in order, each with its element; markup, scripts, styles, menus, notices and comments are left out.
 
     Tags may be missing or in the wrong order, and the page may end anywhere.
     """
@@ -131,10 +143,44 @@ def parse(page: str) -> list[Piece]:
                 current = _close(current, {"p"}, GROUPS)
             if tag in ENDS:
                 current = _close(current, ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-            skipped = current.skipped or _is_boilerplate(tag, found["attributes"], current)
-            current = Element(tag, current, skipped, f"{current.path}/{tag}" if len(current.path) < 1000 else current.path)
+            path = f"{current.path}/{tag}" if len(current.path) < 1000 else current.path
+            if current.skipped:
+                current = Element(tag, current, True, path)
+                continue
+            values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(found["attributes"])}
+            words = _telling_words(tag, values) if values else set()
+            current = Element(tag, current, _is_boilerplate(tag, values, current), path, current.words | words,
+                              current.marked or tag in {"article", "main"} and not words)
     add(page[start:])
-    return pieces
+    return _without_notices(pieces)
+
+
+def _without_notices(pieces: list[Piece]) -> list[Piece]:
+    """Leaves out the pieces with telling words around them.
+
+    A word around more than half of the text outside links tells nothing on this page and is ignored. Comments and notices
+    can be longer than the article, so only text in <article> and <main> counts in this, or all but comments if there is
+    none, or else all.
+    """
+    texts = [p for p in pieces if p.text.strip() and not _is_linked(p)]
+    uncommented = [p for p in texts if "comments" not in p.element.words]
+    texts = [p for p in uncommented if p.element.marked] or uncommented or texts
+    lengths: Counter[str] = Counter()
+    for piece in texts:
+        lengths.update(dict.fromkeys(piece.element.words, len(piece.text)))
+    half = sum(len(p.text) for p in texts) / 2
+    ignored = {word for word, length in lengths.items() if length > half}
+    kept, breaks = [], False
+    for piece in pieces:
+        breaks |= piece.breaks
+        if piece.element.words <= ignored:
+            piece.breaks, breaks = breaks, False
+            kept.append(piece)
+    return kept
+
+
+def _is_linked(piece: Piece) -> bool:
+    return "/a/" in piece.element.path + "/"
 
 
 def path_scores(pieces: list[Piece], reach: int = 2) -> np.ndarray:
@@ -144,7 +190,7 @@ def path_scores(pieces: list[Piece], reach: int = 2) -> np.ndarray:
     """
     paths = {path: i for i, path in enumerate(dict.fromkeys(p.element.path for p in pieces))}
     at = np.array([paths[p.element.path] for p in pieces])
-    linked = np.array(["/a/" in p.element.path + "/" for p in pieces])
+    linked = np.array([_is_linked(p) for p in pieces])
     length = np.where(linked, 0, [len(p.text) for p in pieces])
     marks = np.array([sum(p.text.count(c) for c in ".,;:!?。，、") for p in pieces])
     count = np.bincount(at)

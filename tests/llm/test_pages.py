@@ -35,6 +35,26 @@ def test_text_beside_a_wrapped_heading_stays(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ("<article class='post category-social'>", "</article>"),
+    ("<div class='elementor-widget elementor-widget-theme-post-content'>", "</div>"),
+    ("<div class='page comments-open'>", "</div>"),
+])
+def test_names_do_not_take_the_body_away(opening, closing):
+    body = f"{opening}<h1>Title</h1><p>The body, in a few words.</p><div class='share'>Send it on</div>{closing}"
+    comments = "<div id='comments'><p>" + "So true, all of it. " * 50 + "</p></div>"
+    assert main_text.main_text(body) == main_text.main_text(body + comments) == "Title The body, in a few words."
+
+
+def test_a_notice_longer_than_the_article_is_left_out():
+    notice = "<div class='ad'>Buy this, and that, and all the rest of it.</div>"
+    assert main_text.main_text(f"{notice}<div class='widget'><article><p>Brief.</p></article></div>") == "Brief."
+
+
+def test_left_out_text_keeps_the_words_around_it_apart():
+    assert main_text.main_text("<p>one, two<br><span class=ad>Buy</span>three, four.</p>") == "one, two three, four."
+
+
 def test_main_text_of_deep_and_long_pages():
     assert main_text.main_text("<div>" * 3000 + "deep text") == "deep text"
     assert len(main_text.main_text("<p>word word.</p>" * 20_000)) == 20_000 * 11 - 1
