@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field as default
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from tabular_spark.sources.tables import read_table
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADING = re.compile(r"/h([1-6])(?:/|\Z)")  # in a tag path
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -56,8 +56,6 @@ class Element:
     path: str
     words: frozenset[str] = frozenset()  # telling words in its names and those around it
     marked: bool = False  # is or is in an <article> or <main> whose own names have no telling word
-    inside: dict[int, float] = default(default_factory=dict)  # content below each child
-    headings: int = 0
 
 
 @dataclass
@@ -183,8 +181,8 @@ def _is_linked(piece: Piece) -> bool:
     return "/a/" in piece.element.path + "/"
 
 
-def path_scores(pieces: list[Piece], reach: int = 2) -> np.ndarray:
-    """For every piece, the fused ratio of its tag path, smoothed over ``reach`` neighbours on each side.
+def path_scores(pieces: list[Piece], reach: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """For every piece, the fused ratio of its tag path, as it is and smoothed over ``reach`` neighbours on each side.
 
     Text outside links and punctuation are summed for each path and divided by the number of its pieces.
     """
@@ -197,33 +195,42 @@ def path_scores(pieces: list[Piece], reach: int = 2) -> np.ndarray:
     fused = np.bincount(at, length) / count * (1 + np.bincount(at, marks) / count)
     weights = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2.0 * max(reach, 1) ** 2 / 4))
     padded = np.pad(fused[at], reach, mode="edge")
-    return np.convolve(padded, weights / weights.sum(), mode="valid")
-
-
-def _container(pieces: list[Piece], content: np.ndarray) -> Element:
-    """The smallest group of elements that holds all headings and all but a tenth of the content."""
-    children: dict[int, dict[int, Element]] = {}
-    headings = 0
-    for piece, is_content in zip(pieces, content):
-        heading = piece.element.tag in HEADINGS
-        headings += heading
-        weight = float(len(piece.text)) if is_content or heading else 0.0
-        child, parent = piece.element, piece.element.parent
-        child.headings += heading
-        while weight and parent:
-            parent.inside[id(child)] = parent.inside.get(id(child), 0.0) + weight
-            parent.headings += heading
-            children.setdefault(id(parent), {})[id(child)] = child
-            child, parent = parent, parent.parent
-    top = pieces[0].element
-    while top.parent:
-        top = top.parent
-    while top.inside and top.tag not in {"article", "main"}:
-        key, weight = max(top.inside.items(), key=lambda item: item[1])
-        child = children[id(top)][key]
-        if child.tag not in GROUPS or child.headings < headings or weight < 0.9 * sum(top.inside.values()):
+    return fused[at], np.convolve(padded, weights / weights.sum(), mode="valid")
+
+
+def _is_content(pieces: list[Piece]) -> np.ndarray:
+    """Which pieces the main text must hold.
+
+    These are the pieces whose path scores reach the spread of all scores, and all headings. <article> and <main> belong to it
+    whole; next to them a piece needs a high path of its own, not only neighbours with one, and headings count only if they
+    are of a higher level than any inside.
+    """
+    own, smoothed = path_scores(pieces)
+    least = min(smoothed.std(), smoothed.max())
+    marked = np.array([p.element.marked for p in pieces])
+    levels = np.array([int(found[1]) if (found := HEADING.search(p.element.path)) else 7 for p in pieces])
+    if marked.any():
+        return marked | (own >= least) | (levels < levels[marked].min())
+    return (own >= least) | (smoothed >= least) | (levels < 7)
+
+
+def _container(pieces: list[Piece]) -> Element:
+    """The lowest group of elements that holds all of ``pieces``, or the <article> or <main> around it."""
+    def chain(element: Element | None) -> list[Element]:
+        found = []
+        while element:
+            found.append(element)
+            element = element.parent
+        return found[::-1]
+
+    # Pieces are in page order, so what holds the first and the last holds all.
+    top = None
+    for first, last in zip(chain(pieces[0].element), chain(pieces[-1].element)):
+        if first is not last or top and first.tag not in GROUPS:
+            break
+        top = first
+        if top.tag in {"article", "main"}:
             break
-        top = child
     return top
 
 
@@ -236,8 +243,7 @@ def main_text(page: str | None) -> str:
     worded = [p for p in pieces if p.text.strip()]
     if not worded:
         return ""
-    scores = path_scores(worded)
-    top = _container(worded, scores >= min(scores.std(), scores.max()))
+    top = _container([p for p, is_content in zip(worded, _is_content(worded)) if is_content])
     inside: dict[int, bool] = {}
 
     def within(element: Element) -> bool:

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import re
 
 import pytest
 
@@ -30,6 +31,10 @@ def test_main_text(page, text):
     ("<div><div><h1>Title</h1></div><p>The body, at last.</p></div>", "Title The body, at last."),
     ("<div><p>A long lead, with no heading of its own.</p></div><div><h2>One</h2><p>Short.</p><h2>Two</h2><p>Short.</p></div>",
      "A long lead, with no heading of its own. One Short. Two Short."),
+    ("<div><h1><a href='/1'>Title</a></h1></div><div>by me</div><div>today</div><article><h2>One</h2><p>The body, at last.</p></article>",
+     "Title by me today One The body, at last."),
+    ("<div><h2>Site</h2></div><div>menu</div><div>more</div><article><h1>Title</h1><p>The body, at last.</p></article>",
+     "Title The body, at last."),
 ])
 def test_text_beside_a_wrapped_heading_stays(page, text):
     assert main_text.main_text(page) == text
@@ -46,6 +51,16 @@ def test_names_do_not_take_the_body_away(opening, closing):
     assert main_text.main_text(body) == main_text.main_text(body + comments) == "Title The body, in a few words."
 
 
+@pytest.mark.parametrize("page", [
+    "<div><p>A word before.</p></div><div>{}</div>", "<div>{}</div><div><p>And so it ended.</p></div>",
+    "<p>In short: it rained.</p><div>{}</div><p>The end.</p>",
+    "<div><p>It rained, and it rained, and then it rained again, all day.</p></div><article>{}</article>",
+])
+def test_short_first_and_last_sections_stay(page):
+    page = page.format("<p>Then it rained, as it does here, for days.</p>" * 30)
+    assert main_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_a_notice_longer_than_the_article_is_left_out():
     notice = "<div class='ad'>Buy this, and that, and all the rest of it.</div>"
     assert main_text.main_text(f"{notice}<div class='widget'><article><p>Brief.</p></article></div>") == "Brief."
