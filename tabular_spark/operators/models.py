@@ -117,6 +117,60 @@ def sgd_shard(rows: pd.DataFrame, features: Sequence[str], target: str, alpha: f
     return theta
 
 
+def in_order(steps: np.ndarray) -> np.ndarray:
+    """The matrix that does what all ``steps`` do one after the other, the first one first."""
+    while len(steps) > 1:
+        steps = np.concatenate([steps[1::2] @ steps[:-1:2], steps[len(steps) // 2 * 2:]])
+    return steps[0]
+
+
+def sgd_pass(x: np.ndarray, y: np.ndarray, alpha: float, l2: float) -> np.ndarray:
+    """One pass of per-row SGD over rows in their given order, as a matrix that takes (θ, 1) to the new (θ, 1).
+
+    An update θ ← θ − α((θ·x − y)x + l2·θ) is linear in (θ, 1), so the updates of any number of rows make one small matrix.
+    """
+    n, p = x.shape
+    steps = np.zeros((n, p + 1, p + 1))
+    steps[:, :p, :p] = (1 - alpha * l2) * np.eye(p) - alpha * x[:, :, None] * x[:, None, :]
+    steps[:, :p, p] = alpha * y[:, None] * x
+    steps[:, p, p] = 1
+    return in_order(steps)
+
+
+def sharded_sgd(df: DataFrame, features: Sequence[str], target: str, shard: str, order: str, alpha: float, epochs: int,
+                l2: float) -> DataFrame:
+    """Coefficients of sequential per-row SGD over each shard's rows by ``order``: one row (shard, theta) per shard.
+
+    Rows are read once, in batches, by as many tasks as there are partitions, however few the shards. Each task gives one
+    matrix per shard; these are joined in order and applied once for each epoch.
+    """
+    size = len(features) + 1
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, tuple] = {}
+        for batch in batches:
+            for key, rows in batch.groupby(shard):
+                step = sgd_pass(rows[list(features)].to_numpy(dtype=float), rows[target].to_numpy(dtype=float), alpha, l2)
+                first, before = found.get(key, (rows[order].iloc[0], np.eye(size)))
+                found[key] = first, step @ before
+        for key, (first, step) in found.items():
+            yield pd.DataFrame({"shard": [key], "first": [first], "step": [step.ravel()]})
+
+    def fit(steps: pd.DataFrame) -> pd.DataFrame:
+        epoch = in_order(np.stack(steps.sort_values("first")["step"].to_list()).reshape(-1, size, size))
+        theta = np.append(np.zeros(size - 1), 1.0)
+        for _ in range(epochs):
+            theta = epoch @ theta
+            if not np.all(np.isfinite(theta)):
+                raise ArithmeticError("stochastic gradient descent diverged; lower the step size")
+        return pd.DataFrame({"shard": steps["shard"].iloc[:1], "theta": [theta[:-1]]})
+
+    rows = df.select(F.col(shard).cast("long").alias(shard), order, *features, target)
+    ordered = rows.repartitionByRange(shard, order).sortWithinPartitions(shard, order)
+    steps = ordered.mapInPandas(per_task, f"shard long, first {df.schema[order].dataType.simpleString()}, step array<double>")
+    return steps.groupBy("shard").applyInPandas(fit, "shard long, theta array<double>")
+
+
 def logistic(regularisation_c: float, n_rows: int, label: str = "label", features: str = "features",
              max_iter: int = 100) -> LogisticRegression:
     """Binary L2 logistic regression in the ``C`` convention, with a free intercept.

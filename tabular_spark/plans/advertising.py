@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,10 +115,10 @@ def ad_sgd(spark: SparkSession, root: str, shards: int = 8, seed: int = 42) -> D
     """SGD on centred TV and radio for 500 epochs, parameter-averaged over shards.
 
     Markets are dealt into a fixed number of hash shards, whatever their number,
-    so the method is the same at every size. Each shard runs the sequential per-row update in market order inside one
-    ``applyInPandas`` task, and the shard coefficients are averaged (one shard
-    gives exactly the sequential result). The averaged model is scored on all
-    rows by Spark.
+    so the method is the same at every size. Each shard gets the result of the
+    sequential per-row update in market order, and the shard coefficients are
+    averaged (one shard gives exactly the sequential result). The averaged model
+    is scored on all rows by Spark.
     """
     markets = _markets(spark, root)
     means = markets.agg(*[F.avg(c).alias(c) for c in ["tv", "radio", "sales"]])
@@ -128,14 +126,8 @@ def ad_sgd(spark: SparkSession, root: str, shards: int = 8, seed: int = 42) -> D
                                             for c in ["tv", "radio", "sales"]])
     sharded = centred.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "market_id"), F.lit(shards)))
 
-    def fit_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("market_id")
-        theta = models.sgd_shard(pdf, ["tv", "radio"], "sales", SGD_STEP, ITERATIONS, 0.0)
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "theta_tv": [theta[0]], "theta_radio": [theta[1]],
-                             "rows": [len(pdf)]})
-
-    per_shard = sharded.groupBy("shard").applyInPandas(
-        fit_shard, "shard long, theta_tv double, theta_radio double, rows long")
+    per_shard = models.sharded_sgd(sharded, ["tv", "radio"], "sales", "shard", "market_id", SGD_STEP, ITERATIONS, 0.0).select(
+        F.col("theta")[0].alias("theta_tv"), F.col("theta")[1].alias("theta_radio"))
     averaged = per_shard.agg(F.avg("theta_tv").alias("theta_tv"), F.avg("theta_radio").alias("theta_radio"),
                              F.count(F.lit(1)).alias("shards")).cache()
     t_tv = averaged.select("theta_tv").scalar()

@@ -1,6 +1,8 @@
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,36 @@ def test_sgd_one_shard_is_sequential(spark, sf001):
     assert math.isclose(row.theta_radio, theta[1], rel_tol=1e-9)
 
 
+def test_sgd_shards_are_spread_over_tasks(spark):
+    """Shards give the sequential result although no task gets all rows of one."""
+    rng = np.random.default_rng(1)
+    pdf = pd.DataFrame({"id": rng.permutation(600), "a": rng.normal(size=600), "b": rng.normal(size=600), "y": rng.normal(size=600)})
+    pdf["shard"] = pdf["id"] % 2
+    names = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        fitted = models.sharded_sgd(spark.createDataFrame(pdf), ["a", "b"], "y", "shard", "id", 0.01, 20, 0.1).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.shard for r in fitted) == [0, 1]
+    for r in fitted:
+        rows = pdf[pdf["shard"] == r.shard].sort_values("id")
+        assert np.allclose(r.theta, models.sgd_shard(rows, ["a", "b"], "y", 0.01, 20, 0.1), rtol=1e-9)
+
+
+def test_sgd_time_does_not_grow_with_rows_times_epochs(spark, scratch_dir):
+    """A million markets: a loop over rows in each of the 500 epochs would take many minutes."""
+    spark.range(1_000_000).selectExpr("id market_id", "rand(1) * 9 tv", "rand(2) * 9 radio", "0D newspaper", "tv + 2 * radio sales"
+                                      ).write.parquet(f"{scratch_dir}/ad_markets.parquet")
+    started = time.monotonic()
+    row = A.ad_sgd(spark, scratch_dir).collect()[0]
+    assert time.monotonic() - started < 120
+    assert math.isclose(row.theta_tv, 1, rel_tol=1e-6) and math.isclose(row.theta_radio, 2, rel_tol=1e-6)
+
+
 def test_compare_feature_sets_laws(spark, sf001):
     rows = {r.feature_set: r for r in A.compare_ad_feature_sets(spark, sf001).collect()}
     n = spark.read.parquet(f"{sf001}/ad_markets.parquet").count()
