@@ -157,12 +157,15 @@ def _without_notices(pieces: list[Piece]) -> list[Piece]:
     """Leaves out the pieces with telling words around them.
 
     A word around more than half of the text outside links tells nothing on this page and is ignored. Comments and notices
-    can be longer than the article, so only text in <article> and <main> counts in this, or all but comments if there is
-    none, or else all.
+    can be longer than the article, so only text in <article> and <main> counts in this if no heading elsewhere is of a higher
+    level, or all but comments, or else all.
     """
     texts = [p for p in pieces if p.text.strip() and not _is_linked(p)]
     uncommented = [p for p in texts if "comments" not in p.element.words]
-    texts = [p for p in uncommented if p.element.marked] or uncommented or texts
+    marked = [p for p in uncommented if p.element.marked]
+    if marked and min(map(_level, marked)) > min(map(_level, uncommented)):
+        marked = []
+    texts = marked or uncommented or texts
     lengths: Counter[str] = Counter()
     for piece in texts:
         lengths.update(dict.fromkeys(piece.element.words, len(piece.text)))
@@ -177,6 +180,12 @@ def _without_notices(pieces: list[Piece]) -> list[Piece]:
     return kept
 
 
+def _level(piece: Piece) -> int:
+    """1 to 6 for text in a heading, 7 for other text."""
+    found = HEADING.search(piece.element.path)
+    return int(found[1]) if found else 7
+
+
 def _is_linked(piece: Piece) -> bool:
     return "/a/" in piece.element.path + "/"
 
@@ -208,7 +217,7 @@ def _is_content(pieces: list[Piece]) -> np.ndarray:
     own, smoothed = path_scores(pieces)
     least = min(smoothed.std(), smoothed.max())
     marked = np.array([p.element.marked for p in pieces])
-    levels = np.array([int(found[1]) if (found := HEADING.search(p.element.path)) else 7 for p in pieces])
+    levels = np.array([_level(p) for p in pieces])
     if marked.any():
         return marked | (own >= least) | (levels < levels[marked].min())
     return (own >= least) | (smoothed >= least) | (levels < 7)

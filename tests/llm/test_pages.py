@@ -66,6 +66,12 @@ def test_a_notice_longer_than_the_article_is_left_out():
     assert main_text.main_text(f"{notice}<div class='widget'><article><p>Brief.</p></article></div>") == "Brief."
 
 
+def test_teasers_do_not_take_the_body_away():
+    page = ("<div><h1>Title</h1></div><div class='post-widget'><p>The body, in full.</p><p>More of it.</p></div>"
+            "<div><article><h3>Other</h3><p>A teaser.</p></article></div>")
+    assert main_text.main_text(page).startswith("Title The body, in full. More of it.")
+
+
 def test_left_out_text_keeps_the_words_around_it_apart():
     assert main_text.main_text("<p>one, two<br><span class=ad>Buy</span>three, four.</p>") == "one, two three, four."
 
