@@ -97,8 +97,9 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owners, columns = owners[keep], shared[at[keep]]
     order = np.argsort(columns, kind="stable")
     owners, columns = owners[order], columns[order]
-    both, width = np.zeros((len(sets), len(sets)), np.float32), max((1 << 23) // len(sets), 1)
-    for start in range(0, int(shared[-1]) + 1, width):
+    n_shared = int(shared[-1]) + 1
+    both, width = np.zeros((len(sets), len(sets)), np.float32), min(max((1 << 23) // len(sets), 1), n_shared)
+    for start in range(0, n_shared, width or 1):
         low, high = np.searchsorted(columns, [start, start + width])
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[low:high], columns[low:high] - start] = 1
