@@ -100,11 +100,19 @@ class RankProfiles:
         return self.languages[best], float(1 - distances[best] / (self.size * len(ranked)))
 
 
+def _first_places(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent n-grams of each language, placed from 0. Tasks drop all others before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return (counts.withColumn("place", place).where(F.col("place") <= size)
+            .select("lang", "gram", (F.col("place") - 1).alias("place")))
+
+
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                    size: int = PROFILE_GRAMS) -> RankProfiles:
     """Learn a profile for every non-null value of ``lang_col`` from all its texts.
 
-    N-grams are summed per task before they are shuffled; ``size`` rows for each language reach the driver.
+    N-grams are summed per task before they are shuffled; ``size`` rows for each language reach the driver. A table
+    without labelled texts gives profiles of no language, by which every text is ``und``.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,8 +126,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     labelled = docs.select(field(lang_col).alias("lang"), field(text_col).alias("text")).dropna()
     counts = (labelled.mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    top = counts.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place").toPandas()
+    top = _first_places(counts, size).toPandas()
     languages = tuple(sorted(top["lang"].unique()))
     grams = np.unique(top["gram"].to_numpy(np.uint64))
     places = np.full((len(grams), len(languages)), size, np.int32)

@@ -23,14 +23,14 @@ from tabular_spark.sources.tables import read_table
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-HEADING = re.compile(r"/h([1-6])(?:/|\Z)")  # in a tag path
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 # Elements that can't be inside a paragraph or hold more than one.
 GROUPS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center", "form"}
 # Never main text, whatever is in them.
-SKIPPED = {"nav", "aside", "form", "footer", "button", "select", "dialog", "menu", "svg", "iframe", "object", "head"}
+SKIPPED = {"nav", "aside", "footer", "button", "select", "label", "legend", "datalist", "dialog", "menu", "svg", "iframe", "object", "head"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 # Words in class names and ids that tell of such elements, unless most of the page has them.
 TELLING = re.compile(
@@ -53,9 +53,11 @@ class Element:
     tag: str
     parent: Element | None
     skipped: bool
-    path: str
+    path: int  # the number of its tag path on the page
     words: frozenset[str] = frozenset()  # telling words in its names and those around it
     marked: bool = False  # is or is in an <article> or <main> whose own names have no telling word
+    linked: bool = False  # is or is in a link
+    level: int = 7  # of the outermost heading that it is or is in, 1 to 6
 
 
 @dataclass
@@ -67,8 +69,8 @@ class Piece:
     breaks: bool
 
 
-def _is_boilerplate(tag: str, values: dict[str, str], parent: Element | None) -> bool:
-    if tag in SKIPPED or tag == "header" and not _within(parent, {"article", "main"}):
+def _is_boilerplate(tag: str, values: dict[str, str], opened: Counter[str]) -> bool:
+    if tag in SKIPPED or tag == "header" and not opened["article"] + opened["main"]:
         return True
     if tag in {"html", "body", "main"}:
         return False
@@ -79,9 +81,10 @@ def _is_boilerplate(tag: str, values: dict[str, str], parent: Element | None) ->
 def _telling_words(tag: str, values: dict[str, str]) -> set[str]:
     """The telling words in an element's names; all about comments count as one.
 
-    Names of an article often end in its topic, so only their first words count.
+    Names of an article often end in its topic, so only their first words count. Forms tell by their tag: some sites wrap
+    the whole page in one.
     """
-    found = set()
+    found = {"form"} if tag == "form" else {"sponsored"} if "sponsored" in values.get("rel", "").lower() else set()
     for name in f"{values.get('class', '')} {values.get('id', '')}".split() if tag not in {"html", "body", "main"} else []:
         words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
         if not STATES & set(words):
@@ -90,20 +93,20 @@ def _telling_words(tag: str, values: dict[str, str]) -> set[str]:
     return found
 
 
-def _within(element: Element | None, tags: set[str]) -> bool:
-    while element:
-        if element.tag in tags:
-            return True
-        element = element.parent
-    return False
+def _close(element: Element, tags: set[str], until: set[str], opened: Counter[str]) -> Element:
+    """The parent of the nearest open element with one of ``tags``, or ``element`` if there is none below ``until``.
 
-
-def _close(element: Element, tags: set[str], until: set[str]) -> Element:
-    """The parent of the nearest open element with one of ``tags``, or ``element`` if there is none below ``until``."""
+    ``opened`` counts the open elements by tag, so that most end tags without a start cost no search.
+    """
+    if not any(opened[tag] for tag in tags):
+        return element
     at: Element | None = element
     while at and at.parent:
         if at.tag in tags:
-            return at.parent
+            while element is not at.parent:
+                opened[element.tag] -= 1
+                element = element.parent
+            return element
         if at.tag in until:
             break
         at = at.parent
@@ -115,12 +118,16 @@ def parse(page: str) -> list[Piece]:
 
     Tags may be missing or in the wrong order, and the page may end anywhere.
     """
-    current = Element("html", None, False, "html")
+    current = Element("", None, False, 0)
+    opened: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
     pieces: list[Piece] = []
     breaks, start = True, 0
 
     def add(text: str) -> None:
-        nonlocal breaks
+        nonlocal breaks, current
+        if current.tag == "head" and text.strip():
+            current = _close(current, {"head"}, set(), opened)
         if text and not current.skipped:
             pieces.append(Piece(html.unescape(text), current, breaks))
             breaks = False
@@ -133,22 +140,26 @@ def parse(page: str) -> list[Piece]:
             continue
         breaks |= tag not in INLINE
         if found["end"]:
-            current = _close(current, {tag}, set() if tag in GROUPS else GROUPS)
-        elif tag in VOID or tag in {"html", "body"} and _within(current, {tag}) and not found["attributes"].strip():
+            current = _close(current, {tag}, set() if tag in GROUPS | {"head"} else GROUPS, opened)
+        elif tag in VOID or tag in {"html", "body"} and opened[tag] and not found["attributes"].strip():
             continue
         else:
+            if current.tag == "head":  # its end tag may be left out
+                current = _close(current, {"head"}, set(), opened)
             if tag not in INLINE:
-                current = _close(current, {"p"}, GROUPS)
+                current = _close(current, {"p"}, GROUPS, opened)
             if tag in ENDS:
-                current = _close(current, ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-            path = f"{current.path}/{tag}" if len(current.path) < 1000 else current.path
+                current = _close(current, ENDS[tag], {"ul", "ol", "dl", "table", "select"}, opened)
+            path = paths.setdefault((current.path, tag), len(paths) + 1)
             if current.skipped:
                 current = Element(tag, current, True, path)
-                continue
-            values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(found["attributes"])}
-            words = _telling_words(tag, values) if values else set()
-            current = Element(tag, current, _is_boilerplate(tag, values, current), path, current.words | words,
-                              current.marked or tag in {"article", "main"} and not words)
+            else:
+                values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(found["attributes"])}
+                words = _telling_words(tag, values) if values or tag == "form" else set()
+                current = Element(tag, current, _is_boilerplate(tag, values, opened), path, current.words | words,
+                                  current.marked or tag in {"article", "main"} and not words,
+                                  current.linked or tag == "a", min(current.level, HEADINGS.get(tag, 7)))
+            opened[tag] += 1
     add(page[start:])
     return _without_notices(pieces)
 
@@ -160,10 +171,10 @@ def _without_notices(pieces: list[Piece]) -> list[Piece]:
     can be longer than the article, so only text in <article> and <main> counts in this if no heading elsewhere is of a higher
     level, or all but comments, or else all.
     """
-    texts = [p for p in pieces if p.text.strip() and not _is_linked(p)]
+    texts = [p for p in pieces if p.text.strip() and not p.element.linked]
     uncommented = [p for p in texts if "comments" not in p.element.words]
     marked = [p for p in uncommented if p.element.marked]
-    if marked and min(map(_level, marked)) > min(map(_level, uncommented)):
+    if marked and min(p.element.level for p in marked) > min(p.element.level for p in uncommented):
         marked = []
     texts = marked or uncommented or texts
     lengths: Counter[str] = Counter()
@@ -180,16 +191,6 @@ def _without_notices(pieces: list[Piece]) -> list[Piece]:
     return kept
 
 
-def _level(piece: Piece) -> int:
-    """1 to 6 for text in a heading, 7 for other text."""
-    found = HEADING.search(piece.element.path)
-    return int(found[1]) if found else 7
-
-
-def _is_linked(piece: Piece) -> bool:
-    return "/a/" in piece.element.path + "/"
-
-
 def path_scores(pieces: list[Piece], reach: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """For every piece, the fused ratio of its tag path, as it is and smoothed over ``reach`` neighbours on each side.
 
@@ -197,7 +198,7 @@ def path_scores(pieces: list[Piece], reach: int = 2) -> tuple[np.ndarray, np.nda
     """
     paths = {path: i for i, path in enumerate(dict.fromkeys(p.element.path for p in pieces))}
     at = np.array([paths[p.element.path] for p in pieces])
-    linked = np.array([_is_linked(p) for p in pieces])
+    linked = np.array([p.element.linked for p in pieces])
     length = np.where(linked, 0, [len(p.text) for p in pieces])
     marks = np.array([sum(p.text.count(c) for c in ".,;:!?。，、") for p in pieces])
     count = np.bincount(at)
@@ -217,12 +218,25 @@ def _is_content(pieces: list[Piece]) -> np.ndarray:
     own, smoothed = path_scores(pieces)
     least = min(smoothed.std(), smoothed.max())
     marked = np.array([p.element.marked for p in pieces])
-    levels = np.array([_level(p) for p in pieces])
+    levels = np.array([p.element.level for p in pieces])
     if marked.any():
         return marked | (own >= least) | (levels < levels[marked].min())
     return (own >= least) | (smoothed >= least) | (levels < 7)
 
 
+def _without_link_lists(pieces: list[Piece]) -> list[Piece]:
+    """Leaves out blocks of nothing but links where two or more follow each other: their tag paths hold no text of their own.
+
+    A link alone between paragraphs stays, and so do headings that are links.
+    """
+    own, _ = path_scores(pieces)
+    starts = [i for i, p in enumerate(pieces) if p.breaks or i == 0]
+    blocks = [range(a, b) for a, b in zip(starts, starts[1:] + [len(pieces)]) if any(pieces[i].text.strip() for i in range(a, b))]
+    bare = [all(own[i] == 0 and pieces[i].element.level == 7 for i in block if pieces[i].text.strip()) for block in blocks]
+    left_out = {i for n, block in enumerate(blocks) if bare[n] and any(bare[max(n - 1, 0):n] + bare[n + 1:n + 2]) for i in block}
+    return pieces if all(bare) else [p for i, p in enumerate(pieces) if i not in left_out]
+
+
 def _container(pieces: list[Piece]) -> Element:
     """The lowest group of elements that holds all of ``pieces``, or the <article> or <main> around it."""
     def chain(element: Element | None) -> list[Element]:
@@ -264,7 +278,8 @@ def main_text(page: str | None) -> str:
         inside.update(dict.fromkeys(chain, answer))
         return answer
 
-    return " ".join("".join((" " if p.breaks else "") + p.text for p in pieces if within(p.element)).split())
+    inner = _without_link_lists([p for p in pieces if within(p.element)])
+    return " ".join("".join((" " if p.breaks else "") + p.text for p in inner).split())
 
 
 def extract_main_text(page: Column) -> Column:

@@ -80,13 +80,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Fit on documents with a label of 0 or 1; others are ignored.
 
     At most ``most_labels`` labels are used, those whose id has the smallest hash, so a larger table makes no longer
-    fit. With labels of one kind only, or none, the score is constant: their mean, or 0.5.
+    fit. With labels of one kind only, or none, the score is constant: their mean, or 0.5. Other columns of ``docs`` are
+    left out, whatever their names.
     """
     known = (labels.select(field(id_col).alias("id"), field(label_col).cast("double").alias("label"))
              .where("id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("id"), "id").limit(most_labels))
-    texts = docs.withColumnsRenamed({id_col: "id"}) if id_col != "id" else docs
+    numbers = tuple(f"number_{i}" for i in range(len(metadata)))
+    texts = docs.select(field(id_col).alias("id"), field(text_col).alias("text"),
+                        *[field(c).alias(n) for c, n in zip(metadata, numbers)])
     labelled = texts.join(broadcast_up_to(known, MOST_BROADCAST), "id")
-    examples = freeze(text_features(labelled, text_col, metadata, (F.col("label"),)).repartition(FIT_TASKS))
+    examples = freeze(text_features(labelled, "text", numbers, (F.col("label"),)).repartition(FIT_TASKS))
     counts = {row.label: row["count"] for row in examples.groupBy("label").count().collect()}
     total = sum(counts.values())
     if len(counts) < 2:

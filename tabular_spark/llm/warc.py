@@ -37,7 +37,20 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def _folder(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
+    """File system and path of a folder that is given with its scheme."""
+    scheme, colon, rest = path.partition(":")
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    if not colon or scheme not in {"file", "hdfs", "viewfs", "s3", "gs", "gcs", "abfs", "abfss"}:
+        raise ValueError(f"{path}: the folder needs a scheme, such as s3a:// or hdfs://")
+    return pafs.FileSystem.from_uri(f"{scheme}://{rest.removeprefix('//')}")
+
+
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reads it: one without a scheme is on Spark's default file system."""
+    if ":" in path.split("/")[0]:
+        return path
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
 def _line(value: object) -> str:
@@ -128,7 +141,10 @@ def read_records(file: pa.NativeFile, wanted: dict[str, tuple], payloads: bool)
 
 
 class WarcDataSource(DataSource):
-    """Folders of ``.warc.gz`` files: option ``path``, columns as in ``SCHEMA`` or some of them."""
+    """Folders of ``.warc.gz`` files, also in subfolders: option ``path`` with its scheme, columns as in ``SCHEMA`` or some.
+
+    Archives that aren't compressed are refused rather than left out.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -167,10 +183,14 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[WarcFile]:
         fs, folder = _folder(self.folder)
-        files = fs.get_file_info(pafs.FileSelector(folder))
+        files = fs.get_file_info(pafs.FileSelector(folder, recursive=True))
+        if plain := [f.path for f in files if f.path.endswith(".warc")]:
+            raise ValueError(f"{plain[0]}: archives must be compressed record by record")
         return [WarcFile(f.path) for f in sorted(files, key=lambda f: -(f.size or 0)) if f.path.endswith(".warc.gz")]
 
-    def read(self, partition: WarcFile) -> Iterator[tuple]:
+    def read(self, partition: WarcFile | None) -> Iterator[tuple]:
+        if partition is None:  # the folder has no archives
+            return
         fs, _ = _folder(self.folder)
         with fs.open_input_file(partition.path) as file:
             for row in read_records(file, self.wanted, "payload" in self.columns):
@@ -228,6 +248,7 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     Of equal payloads of ``least_bytes`` or more, the row with the largest id is the response and the others revisit
     it; rows that repeat that id too are responses. Record ids are ``urn:record:`` and the id, which a null leaves out.
+    Without rows there are no files, and reading the folder gives no records.
     """
     register(pages.sparkSession)
     payload = F.encode(F.coalesce(field(html_col), F.lit("")), "UTF-8")
@@ -247,14 +268,14 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.col("row").getField(url_col).alias("uri"), F.concat(F.lit("sha1:"), F.sha1(page)).alias("digest"),
         F.when(again, urn(F.col("first"))).alias("refers_to"), F.octet_length(page).cast("long").alias("payload_bytes"),
         F.when(~again, page).alias("payload"))
-    records.write.format("warc").mode("append").save(folder)
+    records.write.format("warc").mode("append").save(_with_scheme(pages.sparkSession, folder))
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Records of a folder of WARC files; without ``payloads`` only their headers are inflated."""
     register(spark)
     columns = SCHEMA if payloads else SCHEMA.rpartition(",")[0]
-    return spark.read.format("warc").schema(columns).load(folder)
+    return spark.read.format("warc").schema(columns).load(_with_scheme(spark, folder))
 
 
 def page_archive(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -37,6 +37,23 @@ def test_draws_have_the_poisson_distribution_and_repeat(spark):
     assert sum(a < b for a, b in zip(first, first[1:])) < 600  # not in the order of the table
 
 
+def test_each_draw_inverts_the_distribution(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"),
+                                    F.when(F.col("id") < 2900, "large").otherwise("small").alias("source"))
+    mixed = mixing.mix_sources(docs, _weights(spark, large=1.0, small=1.0), seed=5)
+    copies = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    identity = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    for r in docs.select("doc_id", F.xxhash64(F.lit(5), identity, F.lit(1)).alias("hash")).collect():
+        u, rate = (r.hash % 2**64 >> 11) / 2**53, 1500 / (2900 if r.doc_id < 2900 else 100)
+        n, p = 0, math.exp(-rate)
+        below = p
+        while below <= u:
+            n += 1
+            p *= rate / n
+            below += p
+        assert copies.get(r.doc_id, 0) == n
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))

@@ -1,6 +1,8 @@
 import gzip
 import hashlib
+import math
 import re
+import time
 
 import pytest
 
@@ -72,6 +74,44 @@ def test_teasers_do_not_take_the_body_away():
     assert main_text.main_text(page).startswith("Title The body, in full. More of it.")
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>", "<head><link rel=x href=y>{}",
+    "<body><form action='/page' id='main'><input type=hidden><div>{}</div></form></body>",
+    "<form><header>Site</header><nav>Menu</nav>{}<label>Your mail</label><button>Send</button></form>",
+])
+def test_open_heads_and_forms_around_the_page(page):
+    body = "<h1>Title</h1><p>The body, in full.</p><p>More of it.</p>"
+    assert main_text.main_text(page.format(body)) == "Title The body, in full. More of it."
+    assert main_text.main_text(page.format(f"<article>{body}</article>")) == "Title The body, in full. More of it."
+
+
+@pytest.mark.parametrize("depth", [5, 260, 3000])
+def test_lists_of_links_go_and_single_links_stay(depth):
+    body = ("<h2><a href='/'>Title</a></h2><p>The body, in full.</p><p><a href='/s'>The source</a></p><p>See <a href='/t'>this</a>.</p>"
+            "<ul><li><a href='/1'>Another story</a><li><a href='/2'>And another</a></ul><p>The <a href='/x' rel=sponsored>Buy!</a> end.</p>")
+    page = "<article>" + "<div>" * depth + body + "</div>" * depth + "</article>"
+    assert main_text.main_text(page) == "Title The body, in full. The source See this. The end."
+
+
+def test_path_scores_follow_their_definition():
+    pieces = main_text.parse("<div><p>One, two.</p><p>Three</p><ul><li><a>x</a><li><a>yy</a></ul></div><p>Four!</p>")
+    own, smoothed = main_text.path_scores(pieces, reach=1)
+    # Letters outside links and punctuation marks, both for each piece of a path.
+    assert own.tolist() == [7 * 2, 7 * 2, 0, 0, 5 * 2]
+    side = math.exp(-2)
+    padded = [14, *own, 10]
+    assert smoothed.tolist() == pytest.approx([(a * side + b + c * side) / (1 + 2 * side) for a, b, c in zip(padded, padded[1:], padded[2:])])
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        main_text.main_text("<section>text</b></i></q>" * n)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 10 * seconds(4000)
+
+
 def test_left_out_text_keeps_the_words_around_it_apart():
     assert main_text.main_text("<p>one, two<br><span class=ad>Buy</span>three, four.</p>") == "one, two three, four."
 
@@ -147,6 +187,30 @@ def test_archives_from_elsewhere_are_read(spark, scratch_dir):
     assert [(r.type, r.uri, r.payload) for r in rows] == [("warcinfo", None, b"a: b"), ("response", "http://a/", b"hello")]
 
 
+def test_empty_and_unreadable_archives(spark, scratch_dir):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_pages(pages, f"{scratch_dir}/none")
+    assert warc.read_archive(spark, f"{scratch_dir}/none").count() == 0
+    warc.archive_pages(spark.createDataFrame([(1, "u", "x")], pages.schema), f"{scratch_dir}/some/below")
+    assert warc.read_archive(spark, f"file:{scratch_dir}/some").count() == 1
+    with open(f"{scratch_dir}/some/plain.warc", "wb") as file:
+        file.write(b"WARC/1.0\r\n\r\n")
+    with pytest.raises(Exception, match="compressed record by record"):
+        warc.read_archive(spark, f"{scratch_dir}/some").count()
+
+
+def test_folders_keep_their_file_system(monkeypatch):
+    asked = []
+    seen = type("Store", (), {"from_uri": staticmethod(asked.append)})
+    monkeypatch.setattr(warc, "pafs", type("Arrow", (), {"FileSystem": seen}))
+    for path in ("s3a://bucket/a", "hdfs:/a", "hdfs://host:9000/a", "file:/a", "file:///a"):
+        warc._folder(path)
+    assert asked == ["s3://bucket/a", "hdfs:///a", "hdfs://host:9000/a", "file:///a", "file:///a"]
+    for path in ("/a", "ftp://host/a", "a/b"):
+        with pytest.raises(ValueError, match="scheme"):
+            warc._folder(path)
+
+
 def test_archive_of_a_page_table(spark, sf001):
     pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     last = {p: i for i, p in sorted(pages.items())}

@@ -4,10 +4,14 @@ from llm.corpus_helpers import empty_documents, odd_documents
 
 def test_every_stage_keeps_the_columns_and_handles_odd_rows(spark, sf001):
     docs, columns = odd_documents(spark), odd_documents(spark).columns
-    for _, stage in corpus_pipeline.STAGES:
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf001)
         assert docs.columns == columns
-    assert docs.count() >= 0
+        left.append(sorted(r.doc_id or 0 for r in docs.select("doc_id").collect()))
+    assert left == [[0, 1, 2, 6, 6, 8, 9, 10], [0, 2, 6, 8, 9, 10], [0, 2, 6, 8, 9, 10], [0, 2, 6, 8, 9, 10]]
+    mixed = corpus_pipeline.source_mix(spark, docs, sf001)
+    assert mixed.columns == columns and {r.doc_id or 0 for r in mixed.select("doc_id").collect()} <= set(left[-1])
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty_documents(spark), sf001).count() == 0
 
