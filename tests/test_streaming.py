@@ -1,6 +1,8 @@
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from sql_helpers import assert_matches_sql, normalise
 from tabular_spark.plans import engagement
@@ -36,8 +38,35 @@ def test_streams_resume_and_match_batch(spark, sf001, scratch_dir):
     want = engagement.engagement_table(spark, sf001)
     assert normalise(map(tuple, got.collect())) == normalise(map(tuple, want.collect()))
     assert restarted.reactions().count() == spark.read.parquet(f"{sf001}/reactions.parquet").count()
-    LS.refresh_tables(restarted)
-    assert spark.read.parquet(f"{state}/engagement").count() == want.count()
+    assert normalise(map(tuple, restarted.table("engagement").collect())) == normalise(map(tuple, want.collect()))
+
+
+def _files(folder):
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def test_only_touched_days_are_built_anew(spark, sf001, scratch_dir):
+    source, state = f"{scratch_dir}/source", f"{scratch_dir}/state"
+    views, reactions = spark.read.parquet(f"{sf001}/pageviews.parquet"), spark.read.parquet(f"{sf001}/reactions.parquet")
+    late = views.stat_date.isin("20251105", "20251120")
+    views.where(~late).coalesce(1).write.parquet(f"{source}/pageviews.parquet")
+    reactions.coalesce(1).write.parquet(f"{source}/reactions.parquet")
+    streams = LS.LogStreams(spark, source, state)
+    streams.run()
+    before = _files(f"{state}/engagement")
+    views.where(late).coalesce(1).write.mode("append").parquet(f"{source}/pageviews.parquet")
+    # The first try of the new batch stops between storing and building.
+    broken = LS.LogStreams(spark, source, state)
+    broken.refresh = lambda days: 1 / 0
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        broken.run()
+    assert _files(f"{state}/engagement") == before
+    streams.run()
+    after = _files(f"{state}/engagement")
+    assert before.items() <= after.items()
+    assert {p.parts[0] for p in after.keys() - before.keys()} == {"log_day=20251105", "log_day=20251120"}
+    assert_matches_sql(streams.table("engagement"), sf001, engagement.ENGAGEMENT_TABLE_SQL)
+    assert_matches_sql(streams.table("post_activity"), sf001, LS.POST_ACTIVITY_SQL)
 
 
 def test_post_activity_stream_matches_sql(spark, sf001):
