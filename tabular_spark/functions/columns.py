@@ -55,11 +55,6 @@ def tokens(c: str | Column) -> Column:
     return F.regexp_extract_all(col_(c), F.lit(f"({TOKEN_PATTERN})"), 1)
 
 
-def split_field(c: str | Column, sep: str, index: int) -> Column:
-    """Field ``index`` (0-based) of a delimited string; trailing empty fields are kept."""
-    return F.get(F.split(col_(c), re.escape(sep), -1), index)
-
-
 def split_datetime(c: str | Column) -> tuple[Column, Column]:
     """``yyyyMMddHHmmss`` -> (``yyyyMMdd``, ``HHmmss``) as strings."""
     c = col_(c)
@@ -117,9 +112,9 @@ def cap_values(c: str | Column, at: float, replacement: float) -> Column:
 
 
 def ceil_category(c: str | Column, step: float, cap: int) -> Column:
-    """``min(ceil(x / step), cap)``; a null value also becomes ``cap``."""
+    """``min(ceil(x / step), cap)``; null and NaN also become ``cap``."""
     c = col_(c)
-    return F.when(c.isNull(), F.lit(cap)).otherwise(F.least(F.ceil(c / F.lit(step)), F.lit(cap))).cast("int")
+    return F.when(c.isNull() | F.isnan(c), F.lit(cap)).otherwise(F.least(F.ceil(c / F.lit(step)), F.lit(cap))).cast("int")
 
 
 def assign_bin(c: str | Column, edges: Column | Sequence[float], max_edges: int | None = None) -> Column:
@@ -146,11 +141,3 @@ def normal_density(c: str | Column, mu: Column | float, sigma: Column | float) -
     sigma = sigma if isinstance(sigma, Column) else F.lit(sigma)
     z = (c - mu) / sigma
     return F.exp(-(z * z) / 2) / (sigma * F.lit(math.sqrt(2 * math.pi)))
-
-
-def linear_score(cols: Sequence[str | Column], theta: Sequence[float], intercept: float = 0.0) -> Column:
-    """``intercept + sum(theta_i * x_i)``."""
-    expr = F.lit(float(intercept))
-    for c, t in zip(cols, theta):
-        expr = expr + col_(c) * F.lit(float(t))
-    return expr

@@ -28,6 +28,23 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "column_name", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(["q25", "q50", "q75"])], "max")
 
 
+def describe_groups(df: DataFrame, cols: Sequence[str], by: str, size: int = 1024) -> DataFrame:
+    """``describe`` for each value of ``by``, with quartiles estimated in one pass and bounded memory.
+
+    Each task keeps a quantile sketch of about ``size`` values per column and group, and these are merged. A quartile is one of
+    the values, and its rank is off by less than 1% of the rows. NaN counts as missing. A column without values in a
+    group has a row with count 0.
+    """
+    value = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+    values = df.select(F.col(by), F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("v")) for c in cols])))
+    stats = values.groupBy("column_name", by).agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+        F.max("v").alias("max"), F.kll_sketch_agg_double("v", F.lit(size)).alias("sketch"))
+    quartiles = [F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q))).alias(name)
+                 for name, q in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()]
+    return stats.select("column_name", by, "count", "mean", "std", "min", *quartiles, "max")
+
+
 def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     """Equal-width histograms of each column over its own [min, max], last bin closed.
 

@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 from tabular_spark.functions.columns import has_visible_char
 
 
-def select_columns(df: DataFrame, names: Sequence[str] | None = None,
-                   start: str | None = None, stop: str | None = None) -> DataFrame:
-    """Columns by name, or the slice of ``df.columns`` from ``start`` to ``stop`` (inclusive)."""
-    if names is not None:
-        return df.select(*names)
-    cols = df.columns
-    i = cols.index(start) if start else 0
-    j = cols.index(stop) + 1 if stop else len(cols)
-    return df.select(*cols[i:j])
-
-
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows over ``cols`` (all columns by default); nulls compare equal."""
     return (df.select(*cols) if cols else df).distinct()
@@ -45,14 +34,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> D
     return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame,
-                        pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = F.lit(True)
-    for lc, rc in pairs:
-        cond = cond & left[lc].eqNullSafe(right[rc])
-    return cond
-
-
 def orphan_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows of ``left`` with no null-safe match in ``right``; left repeats survive."""
     right_keys = right.select(*[F.col(rc).alias(f"_k{i}") for i, (_, rc) in enumerate(pairs)]).distinct()
@@ -60,31 +41,3 @@ def orphan_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, st
     for i, (lc, _) in enumerate(pairs):
         cond = cond & left[lc].eqNullSafe(right_keys[f"_k{i}"])
     return left.join(right_keys, cond, "left_anti")
-
-
-def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str,
-           default, small: bool = False) -> DataFrame:
-    """Per-row lookup on a composite key with a default for misses.
-
-    ``small`` marks a table whose size is bounded by its key domains (such as a
-    rate table over a few categories); only then is it broadcast.
-    """
-    t = F.broadcast(table) if small else table
-    joined = df.join(t.select(*keys, F.col(value).alias("_looked_up")), list(keys), "left")
-    return joined.withColumn(value, F.coalesce(F.col("_looked_up"), F.lit(default))).drop("_looked_up")
-
-
-def concat_rows(*dfs: DataFrame) -> DataFrame:
-    """Concatenates by column name, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def join_aggregates(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
-    """Sums each side by ``keys`` first, then left-joins the sums (aggregate before join)."""
-    ls = left.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in left_cols])
-    rs = right.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in right_cols])
-    return ls.join(rs, list(keys), "left")

@@ -67,18 +67,20 @@ def split_stratified(df: DataFrame, id_col: str, stratum: str, one_in: int, seed
     return placed.withColumn(flag, place <= F.floor(F.col("_size") / one_in)).select(*df.columns, flag)
 
 
-def md5_last_byte_of_long(c: str | Column) -> Column:
-    """Last byte of the MD5 digest of a 64-bit integer taken as 8 little-endian bytes."""
+DIGESTS = {"md5": F.md5, "sha1": F.sha1, "sha256": lambda c: F.sha2(c, 256)}
+
+
+def last_digest_byte(c: str | Column, digest: str = "md5") -> Column:
+    """Last byte of the digest of a 64-bit integer taken as 8 little-endian bytes."""
     c = F.col(c) if isinstance(c, str) else c
     big_endian_hex = F.lpad(F.hex(c.cast("bigint")), 16, "0")
     little_endian_hex = F.concat(*[F.substring(big_endian_hex, 15 - 2 * i, 2) for i in range(8)])
-    digest = F.md5(F.unhex(little_endian_hex))
-    return F.conv(F.substring(digest, 31, 2), 16, 10).cast("int")
+    return F.conv(F.right(DIGESTS[digest](F.unhex(little_endian_hex)), F.lit(2)), 16, 10).cast("int")
 
 
-def split_by_hash(c: str | Column, test_ratio: float) -> Column:
-    """True (test) when the id's MD5 last byte is below ``256 * test_ratio``; stable as data grows."""
-    return md5_last_byte_of_long(c) < F.lit(256 * test_ratio)
+def split_by_hash(c: str | Column, test_ratio: float, digest: str = "md5") -> Column:
+    """True (test) when the last byte of the id's digest is below ``256 * test_ratio``; stable as data grows."""
+    return last_digest_byte(c, digest) < F.lit(256 * test_ratio)
 
 
 def sample_with_replacement(df: DataFrame, order: Sequence[str], n: int, seed: int,

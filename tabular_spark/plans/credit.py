@@ -154,6 +154,11 @@ def applicant_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return null_profile(_applicants(spark, root))
 
 
+def applicant_outcome_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How each measure is spread among defaulted and other applications, with sketched quartiles."""
+    return profile.describe_groups(_applicants(spark, root).distinct(), MEASURES, "target").withColumnsRenamed({"column_name": "feature", "count": "n"})
+
+
 def applicant_bootstrap_sample(spark: SparkSession, root: str, n: int = 50, seed: int = 42) -> DataFrame:
     """Fifty seeded draws with replacement; copies in the table count as separate rows."""
     df = _applicants(spark, root)

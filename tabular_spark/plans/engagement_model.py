@@ -46,7 +46,7 @@ def forest(seed: int = 17) -> RandomForestClassifier:
 class EngagementRun:
     table: DataFrame
     model_path: str
-    scored: DataFrame     # slice, label, prediction for the scored slices
+    scored: DataFrame     # slice, label, prediction for the scored slices, also written as lines below scored/
 
 
 def train_engagement_forest(spark: SparkSession, root: str, work_dir: str | None = None) -> EngagementRun:
@@ -59,7 +59,8 @@ def train_engagement_forest(spark: SparkSession, root: str, work_dir: str | None
     forest().fit(train).write().overwrite().save(model_path)
     loaded = RandomForestClassificationModel.load(model_path)
     scored = loaded.transform(with_features(table.filter(F.col("slice").isin(*SCORED_SLICES)))).select(
-        "slice", "label", F.col("prediction").cast("int").alias("prediction"))
+        "slice", "label", F.col("prediction").cast("int").alias("prediction")).checkpoint()
+    write_scored_lines(scored, f"{work_dir}/scored")
     return EngagementRun(table, model_path, scored)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from tabular_spark.operators import models
 from tabular_spark.operators.ordering import with_row_index
 from tabular_spark.operators.splits import seeded_order_key
 from tabular_spark.sources.tables import read_table
+from tabular_spark.sources.text_lines import number_lines
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 # Fixed species codes.
@@ -38,19 +42,28 @@ def flower_ranges(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(F.inline(F.array(*[F.col(c) for c in MEASUREMENTS])))
 
 
-def feature_grid(df: DataFrame, x1: str, x2: str, n: int = GRID_SIZE) -> DataFrame:
-    """An n x n grid spanning the ranges of two columns, ends included, generated by Spark."""
-    bounds = df.agg(F.min(x1).alias("a1"), F.max(x1).alias("b1"), F.min(x2).alias("a2"), F.max(x2).alias("b2"))
-    a1, b1, a2, b2 = (bounds.select(c).scalar() for c in ["a1", "b1", "a2", "b2"])
-    cells = df.sparkSession.range(n * n).select((F.col("id") / n).cast("int").alias("i"),
-                                                (F.col("id") % n).cast("int").alias("j"))
-    return cells.select("i", "j", (a1 + F.col("i") * (b1 - a1) / (n - 1)).alias("x1"),
-                        (a2 + F.col("j") * (b2 - a2) / (n - 1)).alias("x2"))
+def feature_grid(df: DataFrame, cols: Sequence[str], n: int = GRID_SIZE) -> DataFrame:
+    """Every combination of ``n`` evenly spaced values of each column, from its minimum to its maximum.
+
+    Column k has its steps as ``step_k``, from 0, and its values as ``x_k``, from 1 on. Cells are numbered, and the digits of a
+    number in base ``n`` are its steps, so nothing is joined; the last column changes fastest.
+    """
+    bounds = df.agg(*[f(c).alias(f"{f.__name__}_{k}") for k, c in enumerate(cols, 1) for f in (F.min, F.max)])
+    steps = [F.expr(f"id div {n ** (len(cols) - k)} % {n}").cast("int").alias(f"step_{k}") for k in range(1, len(cols) + 1)]
+    cells = df.sparkSession.range(n ** len(cols)).select(*steps)
+    low, high = ([bounds.select(f"{end}_{k}").scalar() for k in range(1, len(cols) + 1)] for end in ("min", "max"))
+    return cells.select("*", *[(a + F.col(f"step_{k}") * (b - a) / (n - 1)).alias(f"x_{k}")
+                               for k, (a, b) in enumerate(zip(low, high), 1)])
+
+
+def sepal_grid(df: DataFrame) -> DataFrame:
+    grid = feature_grid(df, ["sepal_length", "sepal_width"])
+    return grid.select(F.col("step_1").alias("i"), F.col("step_2").alias("j"), F.col("x_1").alias("x1"), F.col("x_2").alias("x2"))
 
 
 def flower_feature_grid(spark: SparkSession, root: str) -> DataFrame:
     """500 x 500 grid over the sepal length and width ranges."""
-    return feature_grid(read_table(spark, root, "flowers"), "sepal_length", "sepal_width")
+    return sepal_grid(read_table(spark, root, "flowers"))
 
 
 def _assembled(df: DataFrame, cols) -> DataFrame:
@@ -87,13 +100,23 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int, seed: int)
             .drop("_key", "_pos", "_start"))
 
 
+def candidate_accuracy(labelled: DataFrame, cols: Sequence[str], id_col: str, folds: int = 3, seed: int = 42) -> np.ndarray:
+    """Mean accuracy of each penalty candidate on stratified folds."""
+    dealt = stratified_folds(labelled, "label", id_col, folds, seed)
+    data = dealt.select("fold", "label", *cols).cache()
+    accuracy = models.cross_validated_logistic(data, cols, "label", "fold", len(SPECIES_CODES), folds, CV_CANDIDATES)
+    data.unpersist()
+    return accuracy.mean(axis=1)
+
+
+def best_penalty(labelled: DataFrame, cols: Sequence[str], id_col: str) -> float:
+    """The candidate with the best accuracy on stratified folds, the smallest of equally good ones."""
+    return CV_CANDIDATES[int(candidate_accuracy(labelled, cols, id_col).argmax())]
+
+
 def flower_logistic_cv(spark: SparkSession, root: str, folds: int = 3, seed: int = 42) -> DataFrame:
     """Mean 3-fold stratified accuracy of each penalty candidate; the best one is chosen."""
-    dealt = stratified_folds(flower_labels(spark, root), "label", "flower_id", folds, seed)
-    data = dealt.select("fold", "label", *MEASUREMENTS).cache()
-    accuracy = models.cross_validated_logistic(data, MEASUREMENTS, "label", "fold", len(SPECIES_CODES), folds, CV_CANDIDATES)
-    data.unpersist()
-    mean_acc = accuracy.mean(axis=1)
+    mean_acc = candidate_accuracy(flower_labels(spark, root), MEASUREMENTS, "flower_id", folds, seed)
     best = max(range(len(CV_CANDIDATES)), key=lambda k: (mean_acc[k], -k))
     rows = [(k, float(CV_CANDIDATES[k]), float(mean_acc[k]), k == best) for k in range(len(CV_CANDIDATES))]
     return spark.createDataFrame(rows, "k int, c double, mean_accuracy double, chosen boolean")
@@ -103,11 +126,64 @@ def flower_decision_grid(spark: SparkSession, root: str) -> DataFrame:
     """Species predicted over the sepal grid by a one-vs-rest model on the two sepal measurements."""
     labelled = flower_labels(spark, root)
     model = fit_ovr(labelled, ["sepal_length", "sepal_width"])
-    grid = feature_grid(labelled, "sepal_length", "sepal_width")
-    cells = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(grid)
+    cells = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(sepal_grid(labelled))
     return model.transform(cells).select("i", "j", F.col("prediction").cast("int").alias("prediction"))
 
 
+def space_map(labelled: DataFrame, id_col: str = "flower_id", n: int = 100) -> DataFrame:
+    """Predicted species over a grid of all four measurements, counted for each pair of sepal values.
+
+    The model's scores are plain arithmetic on the cells, which are counted where they are made.
+    """
+    c = best_penalty(labelled, MEASUREMENTS, id_col)
+    scores = [F.lit(float(m.intercept)) + sum(F.lit(float(w)) * F.col(f"x_{k}") for k, w in enumerate(m.coefficients, 1))
+              for m in fit_ovr(labelled, MEASUREMENTS, c).models]
+    cells = feature_grid(labelled, MEASUREMENTS, n).select("step_1", "step_2", "x_1", "x_2", *[s.alias(f"s{k}") for k, s in enumerate(scores)])
+    best = F.greatest(*[f"s{k}" for k in range(len(scores))])
+    label = F.lit(len(scores) - 1)
+    for k in reversed(range(len(scores) - 1)):
+        label = F.when(F.col(f"s{k}") == best, k).otherwise(label)
+    return (cells.groupBy(F.col("step_1").alias("i"), F.col("step_2").alias("j"))
+            .agg(F.first("x_1").alias("x1"), F.first("x_2").alias("x2"), *[F.count_if(label == k).alias(f"n{k}") for k in range(len(scores))])
+            .withColumn("c", F.lit(c)))
+
+
+def flower_space_map(spark: SparkSession, root: str) -> DataFrame:
+    """The species predicted over the whole range of all four measurements, seen over the sepal plane."""
+    return space_map(flower_labels(spark, root))
+
+
+def read_specimens(spark: SparkSession, path: str) -> DataFrame:
+    """Specimens from text lines without a header: the measurements and the species, separated by commas.
+
+    Empty lines are skipped; a line that can't be read, or an unknown species, fails the job.
+    """
+    parts = F.split("text", ",", -1)
+    numbers = [F.get(parts, i).try_cast("double") for i in range(len(MEASUREMENTS))]
+    good = F.size(parts) == len(MEASUREMENTS) + 1
+    for number in numbers:
+        good = good & number.isNotNull() & ~F.isnan(number)
+    checked = lambda c: F.when(F.coalesce(good, F.lit(False)), c).otherwise(
+        F.raise_error(F.concat(F.lit("not a specimen: "), F.col("text"))))
+    species = map_values(F.get(parts, len(MEASUREMENTS)), SPECIES_CODES).cast("int")
+    return number_lines(spark, path).where("text <> ''").select(
+        "doc_id", *[checked(number).alias(name) for name, number in zip(MEASUREMENTS, numbers)], checked(species).alias("label"))
+
+
+def specimen_file_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """Share of the specimens in a file whose species the sepal measurements alone, and all four, tell right."""
+    specimens = read_specimens(spark, path).checkpoint()
+    rows = []
+    for name, cols in {"sepal": MEASUREMENTS[:2], "all": MEASUREMENTS}.items():
+        if specimens.isEmpty():
+            break
+        c = best_penalty(specimens, cols, "doc_id")
+        scored = fit_ovr(specimens, cols, c).transform(_assembled(specimens, cols))
+        rows.append((name, c, *scored.agg(F.count("*"), F.count_if(F.col("label") == F.col("prediction"))).first()))
+    found = spark.createDataFrame(rows, "features string, c double, n bigint, correct bigint")
+    return found.withColumn("accuracy", F.col("correct") / F.col("n"))
+
+
 FLOWER_LABEL_CODES_SQL = """
 SELECT flower_id, sepal_length, sepal_width, petal_length, petal_width,
        (CASE species WHEN 'alpina' THEN 0 WHEN 'borealis' THEN 1 WHEN 'palustris' THEN 2 END)::INTEGER AS label

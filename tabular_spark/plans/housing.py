@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import ceil_category
 from tabular_spark.operators import profile
 from tabular_spark.operators.audit import value_counts
 from tabular_spark.operators.features import column_median, encode_categories
-from tabular_spark.operators.splits import split_by_hash, split_random, split_stratified
+from tabular_spark.operators.splits import DIGESTS, split_by_hash, split_random, split_stratified
 from tabular_spark.session import checkpoint_root
 from tabular_spark.sources.tables import read_table
 
@@ -66,6 +66,24 @@ def district_stratified_split(spark: SparkSession, root: str, seed: int = 42) ->
     return split_stratified(income_strata(spark, root), "district_id", "income_cat", 5, seed)
 
 
+def district_split_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How far the income mix of each kind of test set is from that of all districts."""
+    districts = _districts(spark, root)
+    hashed = {digest: split_by_hash("district_id", TEST_RATIO, digest) for digest in DIGESTS}
+    flags = districts.select("district_id", ceil_category("median_income", INCOME_STEP, INCOME_CAP).alias("income_cat"),
+                             *[flag.alias(name) for name, flag in hashed.items()])
+    for name, split in {"random": district_random_split, "stratified": district_stratified_split}.items():
+        flags = flags.join(split(spark, root).select("district_id", F.col("is_test").alias(name)), "district_id")
+    marked = flags.select("income_cat", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("split"), F.col(name).alias("is_test")) for name in ["random", "stratified", *hashed]])))
+    counts = marked.groupBy("split", "income_cat").agg(F.count("*").alias("n"), F.count_if("is_test").alias("n_test"))
+    # A row per stratum is all that each of these windows sees.
+    whole = Window.partitionBy("split")
+    shares = counts.select("*", (F.col("n") / F.sum("n").over(whole)).alias("share"),
+                           F.try_divide("n_test", F.sum("n_test").over(whole)).alias("test_share"))
+    return shares.withColumn("error", F.col("test_share") / F.col("share") - 1)
+
+
 def price_model_errors(districts: DataFrame, is_test: str, seed: int = 42) -> DataFrame:
     """Errors of three models of the median house value on the test districts, learned from the others only.
 

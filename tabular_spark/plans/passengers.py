@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabular_spark.functions.columns import (assign_bin, blank_to_null, cap_values, fixed_width_bin,
                                              nan_to_null, strip_whitespace)
@@ -16,8 +17,8 @@ from tabular_spark.operators.features import column_median, column_mode, fill_gr
 from tabular_spark.operators.ordering import prefix_sum, with_row_index
 from tabular_spark.operators.splits import seeded_order_key
 from tabular_spark.session import checkpoint_root
-from tabular_spark.sources.io import write_predictions
-from tabular_spark.sources.tables import read_table
+from tabular_spark.sources.io import read_csv, write_predictions
+from tabular_spark.sources.tables import SCHEMAS, read_table
 
 # Fare brackets of width 10; 40 and above share the top bracket (3).
 FARE_BIN_WIDTH = 10.0
@@ -191,12 +192,31 @@ INGESTED_COLUMNS = ["passenger_id", "set", "survived", "pclass", "name", "sex",
                     "ticket", "fare", "cabin", "embarked"]
 
 
+def combine_passengers(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Training and test passengers in one table, every missing value null."""
+    train = clean_passengers(train).withColumn("set", F.lit("train"))
+    test = clean_passengers(test).withColumn("set", F.lit("test")).withColumn("survived", F.lit(None).cast("int"))
+    return train.select(*INGESTED_COLUMNS).unionByName(test.select(*INGESTED_COLUMNS))
+
+
 def ingest_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Training and test passengers in one typed table, every missing value null."""
-    train = clean_passengers(_train(spark, root)).withColumn("set", F.lit("train"))
-    test = (clean_passengers(_test(spark, root)).withColumn("set", F.lit("test"))
-            .withColumn("survived", F.lit(None).cast("int")))
-    return train.select(*INGESTED_COLUMNS).unionByName(test.select(*INGESTED_COLUMNS))
+    return combine_passengers(_train(spark, root), _test(spark, root))
+
+
+def passengers_from_csv(spark: SparkSession, train: str, test: str, quarantine: str) -> DataFrame:
+    """The combined passenger table from CSV files; bad records go to ``quarantine`` with a reason, and nowhere else."""
+    good = []
+    for name, path in {"passengers_train": train, "passengers_test": test}.items():
+        records = read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
+        records.where("reason IS NOT NULL").select("record", "reason").write.mode("overwrite").parquet(f"{quarantine}/{name}")
+        good.append(records.where("reason IS NULL").drop("record", "reason"))
+    return combine_passengers(*good)
+
+
+def run_passenger_ingest(spark: SparkSession, root: str, path: str) -> None:
+    """Writes the combined passenger table, one folder for each set."""
+    write_passenger_table(ingest_passengers(spark, root), path)
 
 
 def write_all_predictions(spark: SparkSession, root: str, path: str) -> None:

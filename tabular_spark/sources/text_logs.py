@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_spark.plans.engagement import build_engagement_table
+from tabular_spark.sources.text_lines import read_lines
 
 # Fields of a line in order; those of type int must be 32-bit integers, and int? may also be empty.
 PAGEVIEW_FIELDS = {"dev_id": "string", "stat_date": "string", "stat_time": "string", "post_id": "string", "post_type": "int?",
@@ -13,11 +14,6 @@ PAGEVIEW_FIELDS = {"dev_id": "string", "stat_date": "string", "stat_time": "stri
 REACTION_FIELDS = {"dev_id": "string", "post_id": "string", "praise": "int", "datetime": "string"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a file or folder as column ``value``. Only line feeds end a line."""
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 def parse_lines(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Typed fields of every line, with ``line`` and ``reason``: what is wrong with it, or null.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sql_helpers import assert_matches_sql
 from tabular_spark.operators import models
-from tabular_spark.operators.splits import md5_last_byte_of_long
+from tabular_spark.operators.splits import last_digest_byte
 from tabular_spark.plans import advertising as A
 from tabular_spark.plans import flowers as FL
 from tabular_spark.plans import housing as H
@@ -128,9 +128,9 @@ def test_compare_feature_sets_laws(spark, sf001):
 def test_hash_split_known_bytes(spark):
     ids = [0, 1, 2, 3, 4, 5, 255, 256, 2**40, -1]
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
-    got = [r[0] for r in df.select(md5_last_byte_of_long("id")).collect()]
+    got = [r[0] for r in df.select(last_digest_byte("id")).collect()]
     assert got == [116, 203, 100, 244, 18, 16, 213, 118, 175, 8]
-    many = spark.range(15000).select(md5_last_byte_of_long("id").alias("b"))
+    many = spark.range(15000).select(last_digest_byte("id").alias("b"))
     assert many.filter(F.col("b") < 51.2).count() == 3074
 
 

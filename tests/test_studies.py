@@ -1,12 +1,16 @@
 """Models and reports that have laws, not one right result, and those that SQL can state."""
 
+import hashlib
 import math
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sql_helpers import assert_matches_sql
 
+from tabular_spark.operators import profile
 from tabular_spark.plans import devices, housing, passengers, scorecard
 
 
@@ -89,3 +93,43 @@ def test_gaps_are_filled_from_other_passengers(spark):
     found = {r.passenger_id: (r.sex_code, r.embarked, r.port_code, r.age, r.fare)
              for r in passengers.prepare_passengers(new, passengers.port_codes(known), known).collect()}
     assert found == {7: (1, "S", 1, 30.0, 60.0), 8: (0, "S", 1, 5.0, 50.0), 9: (1, "C", 0, 1.0, 3.0)}
+
+
+def test_strata_of_missing_and_edge_incomes(spark, tmp_path):
+    incomes = [None, float("nan"), 0.5, 1.5, 1.500001, 6.0, 6.1, 7.5, 15.0]
+    schema = ", ".join(f"{c} {'long' if c == 'district_id' else 'string' if c == 'ocean_proximity' else 'double'}" for c in (
+        "district_id", "median_income", "ocean_proximity"))
+    spark.createDataFrame([(i, v, "INLAND") for i, v in enumerate(incomes)], schema).write.parquet(f"{tmp_path}/districts.parquet")
+    strata = {r.district_id: r.income_cat for r in housing.income_strata(spark, str(tmp_path)).collect()}
+    assert [strata[i] for i in range(len(incomes))] == [5, 5, 1, 1, 2, 4, 5, 5, 5]
+    assert housing.district_stratified_split(spark, str(tmp_path)).where("is_test").count() == 1
+
+
+def test_splits_are_compared_by_stratum(spark, sf001):
+    rows = housing.district_split_comparison(spark, sf001).collect()
+    sizes = {r.income_cat: r.n for r in rows if r.split == "md5"}
+    total = sum(sizes.values())
+    ids = [r.district_id for r in spark.read.parquet(f"{sf001}/districts.parquet").collect()]
+    for digest in ("md5", "sha1", "sha256"):
+        n_test = sum(hashlib.new(digest, i.to_bytes(8, "little", signed=True)).digest()[-1] < 51.2 for i in ids)
+        assert sum(r.n_test for r in rows if r.split == digest) == n_test
+    assert sum(r.n_test for r in rows if r.split == "random") == total // 5
+    for r in rows:
+        tests = sum(o.n_test for o in rows if o.split == r.split)
+        assert r.n == sizes[r.income_cat] and (r.n_test == r.n // 5 or r.split != "stratified")
+        assert r.share == pytest.approx(r.n / total) and r.error == pytest.approx(r.n_test / tests / r.share - 1)
+
+
+def test_sketched_quartiles_are_near_the_exact_ranks(spark):
+    draw = np.random.default_rng(8)
+    values = np.r_[draw.lognormal(size=40_000), np.zeros(9000), np.full(3, np.nan)]
+    rows = spark.createDataFrame(pd.DataFrame({"v": draw.permutation(values), "g": 1})).repartition(9).union(
+        spark.createDataFrame([(None, 2), (5.0, 3)], "v double, g long"))
+    found = {r.g: r for r in profile.describe_groups(rows, ["v"], "g").collect()}
+    kept, r = values[~np.isnan(values)], found[1]
+    assert (r["count"], r.min, r.max) == (len(kept), 0.0, kept.max()) and r.std == pytest.approx(kept.std(ddof=1))
+    for q, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        assert r[q] in kept
+        assert (kept < r[q]).sum() <= (p + 0.01) * len(kept) + 1 and (kept <= r[q]).sum() >= (p - 0.01) * len(kept) - 1
+    assert (found[2]["count"], found[2].q50, found[2]["min"]) == (0, None, None)
+    assert (found[3].q25, found[3].q75, found[3].std) == (5.0, 5.0, None)
