@@ -17,6 +17,9 @@ from tabular_spark.functions.columns import normal_density
 from tabular_spark.operators.ordering import quantiles
 
 
+SERIES_TERMS = 14  # of the density's series
+
+
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, min, exact quartiles (interpolated at (n - 1) p), max."""
     values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])))
@@ -96,24 +99,31 @@ def box_summary(df: DataFrame, col: str) -> DataFrame:
 def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max.
 
-    Bandwidth defaults to s * n^(-1/5). Each distinct value contributes to
-    every grid point with its multiplicity; the grid is generated per value
-    and summed with map-side combining, so tasks ship ``points`` partial sums.
+    Bandwidth h defaults to s * n^(-1/5). Values are summed by cells half a bandwidth wide: the bell curve around a value
+    at distance t*h from its cell's middle is the sum over k of t^k / k! times the k-th Hermite function of the middle. So a
+    cell ships ``SERIES_TERMS`` sums whatever it holds, and only cells meet the grid. As t is a quarter at most, what the series
+    leaves out is below 1e-13 of a curve's peak.
     """
-    values = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")) \
-        .agg(F.count(F.lit(1)).alias("c"))
-    stats = df.filter(F.col(col).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).cast("double").alias("a"),
-        F.max(col).cast("double").alias("b"))
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    a = stats.select("a").scalar()
-    b = stats.select("b").scalar()
+    values = df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL")
+    stats = values.agg(F.count("*").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("a"), F.max("v").alias("b"))
+    n, s, a, b = (stats.select(c).scalar() for c in "nsab")
     h = F.lit(float(bandwidth)) if bandwidth else s * F.pow(n.cast("double"), F.lit(-0.2))
-    spread = values.filter((n >= 2) & (s > 0)).select(
-        "v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = a + F.col("point") * (b - a) / F.lit(points - 1)
-    contrib = spread.select("point", x.alias("x"), (F.col("c") * normal_density(F.col("v"), x, h)).alias("d"))
+    placed = values.where((n >= 2) & (s > 0)).select("v", h.alias("h"), F.floor((F.col("v") - a) / (h / 2)).alias("cell"))
+    placed = placed.withColumn("middle", a + (F.col("cell") + 0.5) * F.col("h") / 2)
+    t = (F.col("v") - F.col("middle")) / F.col("h")
+    cells = placed.groupBy("middle", "h").agg(F.array(*[
+        F.sum(F.pow(t, F.lit(k)) / math.factorial(k)) for k in range(SERIES_TERMS)]).alias("sums"))
+    spread = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    spread = spread.withColumn("x", a + F.col("point") * (b - a) / F.lit(points - 1)).withColumn("u", (F.col("x") - F.col("middle")) / F.col("h"))
+
+    def add_term(state: Column, k: Column) -> Column:
+        following = F.col("u") * state["this"] - k * state["last"]
+        return F.struct(state["this"].alias("last"), following.alias("this"),
+                        (state["total"] + F.get("sums", k) * state["this"]).alias("total"))
+
+    start = F.struct(F.lit(0.0).alias("last"), F.lit(1.0).alias("this"), F.lit(0.0).alias("total"))
+    series = F.aggregate(F.sequence(F.lit(0), F.lit(SERIES_TERMS - 1)), start, add_term, lambda state: state["total"])
+    contrib = spread.select("point", "x", (series * normal_density("u", 0.0, 1.0) / F.col("h")).alias("d"))
     return (contrib.groupBy("point", "x").agg(F.sum("d").alias("d"))
             .select(F.col("point").cast("int"), "x", (F.col("d") / n).alias("density")))
 

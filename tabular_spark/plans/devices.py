@@ -40,11 +40,14 @@ def engagement_history(spark: SparkSession, root: str) -> DataFrame:
     return known.select("dev_id", "post_id", "stat_date", *[f"{p}_{c}" for p in ("device", "post") for c in COUNTS], "label", "slice")
 
 
+MOST_STARTS = 20
+
+
 def segment(df: DataFrame, columns: list[str], k: int = 3, seed: int = 42) -> DataFrame:
     """Adds ``segment`` (1 to k) and ``distance`` to its centre, by k-means over ln(1 + x) of ``columns``.
 
     With fewer than ``k`` distinct points each has a segment of its own. Starts that leave a segment empty are repeated
-    with the next seed.
+    with the next seed, up to ``MOST_STARTS`` times.
     """
     logs = [F.log1p(F.greatest(F.col(c), F.lit(0)).cast("double")).alias(f"_{c}") for c in columns]
     checkpoint_root(df.sparkSession)
@@ -52,10 +55,11 @@ def segment(df: DataFrame, columns: list[str], k: int = 3, seed: int = 42) -> Da
     k = points.select("_point").distinct().limit(k).count()
     if k < 2:
         return points.select(*df.columns, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-    sizes: list[int] = []
-    while len(sizes) < k or 0 in sizes:
-        model = KMeans(featuresCol="_point", predictionCol="_segment", k=k, maxIter=500, tol=1e-6, seed=seed).fit(points)
-        sizes, seed = model.summary.clusterSizes, seed + 1
+    for start in range(MOST_STARTS):
+        model = KMeans(featuresCol="_point", predictionCol="_segment", k=k, maxIter=500, tol=1e-6, seed=seed + start).fit(points)
+        sizes = model.summary.clusterSizes
+        if len(sizes) == k and 0 not in sizes:
+            break
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in model.clusterCenters()])
     off = F.zip_with(vector_to_array("_point"), F.get(centres, F.col("_segment")), lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(off, F.lit(0.0), lambda total, x: total + x))

@@ -3,7 +3,8 @@
 The labelled table is first written as one JSON folder per slice (cutting
 the lineage of the log cleaning) and read back, so training and scoring do
 not recompute the dedup and joins. The fitted model is saved, loaded again
-and the loaded copy scores the later slices.
+and the loaded copy scores the later slices. The reports train a forest of their own unless
+they are given a finished ``run``.
 """
 
 from __future__ import annotations
@@ -70,23 +71,23 @@ def write_scored_lines(scored: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("slice").text(path))
 
 
-def engagement_forest(spark: SparkSession, root: str) -> DataFrame:
+def engagement_forest(spark: SparkSession, root: str, run: EngagementRun | None = None) -> DataFrame:
     """Rows and error rate of the forest on each scored slice."""
-    run = train_engagement_forest(spark, root)
+    run = run or train_engagement_forest(spark, root)
     return run.scored.groupBy("slice").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.avg((F.col("label") != F.col("prediction")).cast("double")).alias("error_rate"))
 
 
-def engagement_confusion(spark: SparkSession, root: str) -> DataFrame:
+def engagement_confusion(spark: SparkSession, root: str, run: EngagementRun | None = None) -> DataFrame:
     """Counts of (label, prediction) pairs per scored slice."""
-    run = train_engagement_forest(spark, root)
+    run = run or train_engagement_forest(spark, root)
     return run.scored.groupBy("slice", "label", "prediction").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def engagement_forest_nodes(spark: SparkSession, root: str) -> DataFrame:
+def engagement_forest_nodes(spark: SparkSession, root: str, run: EngagementRun | None = None) -> DataFrame:
     """Every node of the saved forest as a row, read from the model's own Parquet data."""
-    run = train_engagement_forest(spark, root)
+    run = run or train_engagement_forest(spark, root)
     nodes = spark.read.parquet(f"{run.model_path}/data")
     d = F.col("nodeData")
     return nodes.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import has_visible_char, tokens
+from tabular_spark.operators.ordering import prefix_sum
 from tabular_spark.plans.engagement import ENGAGEMENT_TABLE_SQL, engagement_table
 from tabular_spark.sources.ingest import valid_date, valid_time
 from tabular_spark.sources.tables import read_table
@@ -34,9 +35,19 @@ def response_per_day(engagement: DataFrame) -> DataFrame:
 
 def post_reaction_rates(spark: SparkSession, root: str) -> DataFrame:
     """Reactions per view row for every post and day, with the post's place among those of the day."""
-    rates = response_per_day(engagement_table(spark, root)).withColumn("rate", F.col("reactions") / F.col("view_rows"))
-    place = F.rank().over(Window.partitionBy("stat_date").orderBy(F.desc("rate")))
-    return rates.withColumn("rank", place.cast("bigint"))
+    return rank_by_day(response_per_day(engagement_table(spark, root)).withColumn("rate", F.col("reactions") / F.col("view_rows")))
+
+
+def rank_by_day(rates: DataFrame) -> DataFrame:
+    """Adds ``rank``, 1 for the highest ``rate`` of a ``stat_date``; posts with equal rates share the best place.
+
+    Posts are counted by rate first, and the number of those with a higher rate comes from running sums, so no task
+    orders the posts of a day.
+    """
+    counts = rates.groupBy("stat_date", "rate").agg(F.count("*").alias("_n")).withColumn("_down", -F.col("rate"))
+    better = prefix_sum(counts, ["_down"], "_n", "_better", by=["stat_date"]).select(
+        "stat_date", "rate", (F.col("_better") + 1).cast("bigint").alias("rank"))
+    return rates.join(better, ["stat_date", "rate"]).select(*rates.columns, "rank")
 
 
 def post_word_response(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabular_spark.operators.models import logistic
 from tabular_spark.operators.ordering import prefix_sum
 from tabular_spark.plans.credit import MEASURES, fit_risk
 from tabular_spark.session import checkpoint_root
@@ -46,6 +48,44 @@ def applicant_information_value(spark: SparkSession, root: str) -> DataFrame:
     return information_value(read_table(spark, root, "applicants").distinct(), MEASURES, "target")
 
 
+def scorecard_points(df: DataFrame, features: list[str], target: str) -> DataFrame:
+    """Points for each bin of each feature that add up to the log-odds that ``target`` isn't 1, from a base.
+
+    A logistic model is fitted on the weights of evidence of a row's bins. Only edges and weights of the bins, at most
+    ``BINS`` + 1 for each feature, reach the driver.
+    """
+    checkpoint_root(df.sparkSession)
+    bins = information_value(df, features, target).checkpoint()
+    known = {name: ([], {0: 0.0}) for name in features}
+    for r in bins.orderBy("feature", "bin").collect():
+        edges, woe = known[r.feature]
+        woe[r.bin] = r.woe or 0.0
+        if r.bin:
+            edges.append((r.lower, r.bin))
+    inputs = []
+    for name, (edges, woe) in known.items():
+        value = F.nanvl(F.col(name).cast("double"), F.lit(None))
+        weight = F.lit(woe[0])
+        for lower, number in edges:
+            weight = F.when(value >= lower, woe[number]).otherwise(weight)
+        inputs.append(weight.cast("double").alias(name))
+    rows = df.select((~F.col(target).eqNullSafe(F.lit(1))).cast("double").alias("label"), F.array(*inputs).alias("woe"))
+    rows = rows.select("label", array_to_vector("woe").alias("features")).checkpoint()
+    if rows.select("label").distinct().count() < 2:
+        return df.sparkSession.createDataFrame([], "feature string, bin int, lower double, woe double, points double")
+    model = logistic(1.0, rows.count()).setTol(1e-12).fit(rows)
+    weights = F.create_map(*[F.lit(x) for pair in zip(features, map(float, model.coefficients)) for x in pair])
+    points = F.coalesce(weights[F.col("feature")] * F.col("woe"), F.lit(0.0))
+    return bins.select("feature", F.col("bin").cast("int").alias("bin"), "lower", "woe", points.alias("points")).union(
+        df.sparkSession.createDataFrame([("base", 0, None, None, float(model.intercept))],
+                                        "feature string, bin int, lower double, woe double, points double"))
+
+
+def risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The credit measures as a scorecard, fitted on distinct applications."""
+    return scorecard_points(read_table(spark, root, "applicants").distinct(), MEASURES, "target")
+
+
 def area_under_curve(scored: DataFrame, score: str, label: str, by: str) -> DataFrame:
     """Per group, the share of pairs of a 1 and a 0 in which the 1 has the higher score; ties count half.
 

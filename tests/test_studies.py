@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from sql_helpers import assert_matches_sql
 
 from tabular_spark.operators import profile
-from tabular_spark.plans import devices, housing, passengers, scorecard
+from tabular_spark.plans import devices, housing, passengers, responses, scorecard, visits
 
 
 @pytest.mark.parametrize("job, sql", [
     (devices.engagement_history, devices.ENGAGEMENT_HISTORY_SQL),
     (scorecard.applicant_information_value, scorecard.APPLICANT_INFORMATION_VALUE_SQL),
+    (visits.device_retention, visits.DEVICE_RETENTION_SQL),
+    (visits.device_sessions, visits.DEVICE_SESSIONS_SQL),
 ])
 def test_job_matches_sql(spark, odd, sf001, job, sql):
     for root in (odd, sf001):
@@ -133,3 +136,51 @@ def test_sketched_quartiles_are_near_the_exact_ranks(spark):
         assert (kept < r[q]).sum() <= (p + 0.01) * len(kept) + 1 and (kept <= r[q]).sum() >= (p - 0.01) * len(kept) - 1
     assert (found[2]["count"], found[2].q50, found[2]["min"]) == (0, None, None)
     assert (found[3].q25, found[3].q75, found[3].std) == (5.0, 5.0, None)
+
+
+def test_density_is_the_sum_of_all_curves(spark):
+    draw = np.random.default_rng(9)
+    v = np.r_[draw.normal(size=3000), 40 + draw.exponential(size=50), [-30.0] * 7]
+    rows = spark.createDataFrame([(float(x),) for x in v] + [(None,)], "v double")
+    for given in (None, 0.3):
+        h = given or v.std(ddof=1) * len(v) ** -0.2
+        found = profile.density_curve(rows, "v", 50, given).orderBy("point").collect()
+        x = np.linspace(v.min(), v.max(), 50)
+        want = np.exp(-(((x[:, None] - v) / h) ** 2) / 2).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
+        assert np.allclose([r.x for r in found], x)
+        assert np.abs([r.density for r in found] - want).max() < 1e-12 * want.max()
+
+
+def test_ranks_of_a_day_need_no_window_over_its_posts(spark):
+    draw = random.Random(3)
+    rows = [(f"d{draw.randrange(3)}", i, draw.randrange(6) / 4) for i in range(300)]
+    found = responses.rank_by_day(spark.createDataFrame(rows, "stat_date string, post_id long, rate double"))
+    for r in found.collect():
+        assert r.rank == 1 + sum(day == r.stat_date and rate > r.rate for day, _, rate in rows)
+    assert found.count() == len(rows)
+
+
+def test_scorecard_adds_up_to_fitting_chances(spark):
+    draw = np.random.default_rng(10)
+    n = 3000
+    a, b = draw.normal(size=n), draw.integers(0, 4, n).astype(float)
+    target = (draw.random(n) < 1 / (1 + np.exp(2 - a - b / 2))).astype(int)
+    data = [(int(t), None if i % 9 == 0 else float(x), float("nan") if i % 11 == 0 else float(y)) for i, (t, x, y) in enumerate(zip(target, a, b))]
+    df = spark.createDataFrame(data, "target int, a double, b double")
+    points = scorecard.scorecard_points(df, ["a", "b"], "target").collect()
+    base = next(r.points for r in points if r.feature == "base")
+
+    def row_points(feature, value):
+        bins = sorted((r.bin, r.lower, r.points, r.woe) for r in points if r.feature == feature)
+        missing = value is None or math.isnan(value)
+        return next(p for p in reversed(bins) if (p[0] == 0 if missing else p[0] > 0 and p[1] <= value))
+
+    picked = [(row_points("a", x), row_points("b", y)) for _, x, y in data]
+    chances = 1 / (1 + np.exp(-np.array([base + p[2] + q[2] for p, q in picked])))
+    assert chances.mean() == pytest.approx(1 - target.mean(), abs=1e-6)
+    # At the optimum the slope of the penalised loss is zero for each coefficient.
+    for k, feature in enumerate("ab"):
+        woe = np.array([pair[k][3] or 0.0 for pair in picked])
+        coefficient = next(r.points / r.woe for r in points if r.feature == feature and r.woe)
+        assert coefficient + ((chances - (1 - target)) * woe).sum() == pytest.approx(0, abs=1e-3)
+    assert scorecard.scorecard_points(df.where("target = 0"), ["a"], "target").count() == 0
