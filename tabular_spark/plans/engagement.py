@@ -49,15 +49,9 @@ def latest_reactions(reactions: DataFrame) -> DataFrame:
     return latest_per_key(reaction_times(reactions), ["dev_id", "post_id", "stat_date"], "stat_time")
 
 
-def build_engagement_table(pageviews: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Labelled engagement rows with their date slice.
-
-    Groups are left-joined to the kept reactions; both sides are already
-    hash-partitioned on the three join keys by their own aggregation and
-    window, so the join adds no shuffle of its own.
-    """
-    groups = daily_view_groups(pageviews)
-    kept = latest_reactions(reactions).select(
+def label_views(groups: DataFrame, latest: DataFrame) -> DataFrame:
+    """Daily view groups with the label that their latest reactions give them, and their date slice."""
+    kept = latest.select(
         F.col("dev_id").alias("r_dev_id"), F.col("post_id").alias("r_post_id"),
         F.col("stat_date").alias("r_day"), "praise")
     cond = ((groups["dev_id"] == kept["r_dev_id"]) & (groups["post_id"] == kept["r_post_id"])
@@ -70,6 +64,16 @@ def build_engagement_table(pageviews: DataFrame, reactions: DataFrame) -> DataFr
         split_by_date("stat_date", SLICE_CUTOFFS, LAST_SLICE).alias("slice"))
 
 
+def build_engagement_table(pageviews: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Labelled engagement rows with their date slice.
+
+    Groups are left-joined to the kept reactions; both sides are already
+    hash-partitioned on the three join keys by their own aggregation and
+    window, so the join adds no shuffle of its own.
+    """
+    return label_views(daily_view_groups(pageviews), latest_reactions(reactions))
+
+
 def engagement_table(spark: SparkSession, root: str) -> DataFrame:
     """The labelled engagement table over ``{root}/pageviews`` and ``{root}/reactions``."""
     return build_engagement_table(read_table(spark, root, "pageviews"), read_table(spark, root, "reactions"))

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -143,3 +144,18 @@ def test_factors_rebuild_the_counts_they_were_taken_from(spark, tmp_path):
     assert u.shape == (5, len(spectrum)) and v.shape == (4, len(spectrum))
     assert np.allclose(u * spectrum @ v.T, counts @ v @ v.T)
     assert np.allclose(v.T @ v, np.eye(len(spectrum)))
+
+
+@pytest.mark.parametrize("tracked", [8, 2000])
+@pytest.mark.parametrize("n", [1, 7, 40, 5000])
+def test_most_frequent_terms_equal_a_full_count(spark, sf001, n, tracked):
+    docs = spark.read.parquet(f"{sf001}/corpus.parquet")
+    counts = Counter(t for r in docs.collect() for t in r.text.split())
+    want = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:n]
+    assert sorted(map(tuple, text.most_frequent_terms(docs, "text", n, tracked).collect())) == sorted(want)
+
+
+def test_small_vocabulary_is_numbered_by_first_appearance(spark):
+    docs = spark.createDataFrame([(1, "d c a"), (2, "b a b"), (3, ""), (4, "c")], "line_no bigint, text string")
+    assert [tuple(r) for r in text.build_vocabulary(docs, max_terms=3).orderBy("term_id").collect()] == [
+        ("c", 0, 1), ("a", 1, 1), ("b", 2, 2)]
