@@ -28,16 +28,22 @@ def before_each_day(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     return days.select(key, "stat_date", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{prefix}_{c}") for c in COUNTS])
 
 
-def engagement_history(spark: SparkSession, root: str) -> DataFrame:
-    """Engagement rows with what their device and their post had gathered before that day, to predict reactions from.
+HISTORY = [f"{prefix}_{c}" for prefix in ("device", "post") for c in COUNTS]
+
+
+def with_history(engagement: DataFrame) -> DataFrame:
+    """Adds to engagement rows what their device and their post had gathered before that day.
 
     Rows are summed by day before they are put in order, so a window holds the days of a device or post, not its rows.
     """
-    engagement = engagement_table(spark, root)
     rows = view_rows(engagement)
-    known = (engagement.join(before_each_day(rows, "dev_id", "device"), ["dev_id", "stat_date"])
-             .join(before_each_day(rows, "post_id", "post"), ["post_id", "stat_date"]))
-    return known.select("dev_id", "post_id", "stat_date", *[f"{p}_{c}" for p in ("device", "post") for c in COUNTS], "label", "slice")
+    return (engagement.join(before_each_day(rows, "dev_id", "device"), ["dev_id", "stat_date"])
+            .join(before_each_day(rows, "post_id", "post"), ["post_id", "stat_date"]))
+
+
+def engagement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement rows with the history of their device and post, to predict reactions from."""
+    return with_history(engagement_table(spark, root)).select("dev_id", "post_id", "stat_date", *HISTORY, "label", "slice")
 
 
 MOST_STARTS = 20

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sql_helpers import assert_matches_sql
 from tabular_spark.operators import text
 from tabular_spark.operators.factors import COLUMNS, decompose, factor_rows, rebuilt_tiles
+from tabular_spark.operators.leading import leading_vectors
 from tabular_spark.plans import corpus as C
 
 EXACT = [
@@ -159,3 +160,33 @@ def test_small_vocabulary_is_numbered_by_first_appearance(spark):
     docs = spark.createDataFrame([(1, "d c a"), (2, "b a b"), (3, ""), (4, "c")], "line_no bigint, text string")
     assert [tuple(r) for r in text.build_vocabulary(docs, max_terms=3).orderBy("term_id").collect()] == [
         ("c", 0, 1), ("a", 1, 1), ("b", 2, 2)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_topics_are_the_leading_singular_vectors(spark, request, which):
+    root = request.getfixturevalue(which)
+    counts = C.post_term_counts(spark, root).toPandas().pivot(index="post_id", columns="term", values="n").fillna(0)
+    want = np.linalg.svd(counts.to_numpy(), compute_uv=False)
+    want = want[want > 1e-6 * want[0]][:C.TOPICS]
+    topics = C.post_topics(spark, root).toPandas()
+    sigma = topics.groupby("topic")["sigma"].first().to_numpy()
+    assert np.allclose(sigma, want, rtol=1e-3)
+    weights = topics.pivot(index="term", columns="topic", values="weight").loc[counts.columns].to_numpy()
+    assert len(topics) == weights.size
+    assert np.allclose(weights.T @ weights, np.eye(len(sigma)), atol=1e-6)
+    assert np.allclose(((counts.to_numpy() @ weights) ** 2).sum(axis=0) / sigma ** 2, 1, atol=1e-6)
+    assert (weights.max(axis=0) >= -weights.min(axis=0)).all()
+
+
+@pytest.mark.parametrize("rank", [0, 1, 3, 12])
+def test_leading_vectors_of_small_matrices(spark, rank):
+    rng = np.random.default_rng(rank)
+    a = rng.integers(0, 3, (30, rank)) @ rng.integers(0, 3, (rank, 17))
+    cells = spark.createDataFrame([(int(i), int(j), int(a[i, j])) for i, j in np.argwhere(a)], "row int, column int, n int")
+    sigma, vectors = leading_vectors(cells, "row", "column", "n", 5)
+    want = np.linalg.svd(a, compute_uv=False)[:min(rank, 5)]
+    assert np.allclose(sigma, want, rtol=1e-3)
+    found = np.zeros((17, len(sigma)))
+    for r in vectors.collect():
+        found[r.column] = r["values"]
+    assert np.allclose(np.linalg.norm(a @ found, axis=0), sigma)
