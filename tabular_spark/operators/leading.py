@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabular_spark.session import checkpoint_root
 
 SPARE = 4                # vectors in a block beyond those asked for
-SETTLED = 1e-3           # what a vector may change by in a further step, as part of its squared value
+SETTLED = 2e-3           # what a further step may change, as part of the squared value: half of it bounds the error of the value
 MOST_STEPS = 60
 LEAST_SHARE = 1e-6       # singular values below this part of the largest count as zero
 LEAST_NEW = 1e-10        # what is new in a block counts as noise below this part of the longest vector
