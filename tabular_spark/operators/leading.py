@@ -82,7 +82,8 @@ def leading_vectors(cells: DataFrame, row: str, column: str, value: str, k: int)
     """The ``k`` largest singular values of a sparse matrix, and (``column``, ``values``) with each column's entries in the
     right singular vectors that belong to them. A matrix of lower rank has fewer; one without cells has none."""
     checkpoint_root(cells.sparkSession)
-    cells = cells.select(F.col(row).alias("row"), F.col(column).alias("column"), F.col(value).cast("double").alias("value")).checkpoint()
+    cells = cells.select(F.col(row).alias("row"), F.col(column).alias("column"),
+                         F.col(value).cast("double").alias("value")).checkpoint()
     noise = [F.xxhash64("column", F.lit(i)) / F.lit(2.0 ** 63) for i in range(k + SPARE)]
     start = cells.select("column").distinct().select(
         "column", F.array().cast("array<double>").alias("basis"), F.array(*noise).alias("image")).checkpoint()
