@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tabular_spark.functions.columns import (assign_bin, blank_to_null, cap_values, fixed_width_bin,
                                              nan_to_null, strip_whitespace)
+from tabular_spark.operators.deep_forest import forest_scores
 from tabular_spark.operators.features import column_median, column_mode, fill_group_median
 from tabular_spark.operators.ordering import prefix_sum, with_row_index
 from tabular_spark.operators.splits import seeded_order_key
@@ -280,14 +281,19 @@ def forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 7) ->
     return Pipeline(stages=[assembler, forest])
 
 
+def forest_rule(train: DataFrame, scored: DataFrame) -> DataFrame:
+    """Adds ``forest_rule``: what 100 Gini trees of unlimited depth, grown from prepared passengers, predict for others."""
+    return forest_scores(train, scored, FOREST_FEATURES, "survived").withColumn(
+        "forest_rule", (F.col("score") > 0.5).cast("int")).drop("score")
+
+
 def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Forest fitted on prepared training passengers, predicting each test passenger."""
     train_raw = _train(spark, root)
     ports = port_codes(train_raw)
-    train = prepare_passengers(train_raw, ports).withColumn("survived", F.col("survived").cast("double"))
-    test = prepare_passengers(_test(spark, root), ports)
-    model = forest_pipeline().fit(train)
-    return model.transform(test).select("passenger_id", F.col("prediction").cast("int").alias("survived"))
+    checkpoint_root(spark)
+    train, test = prepare_passengers(train_raw, ports).checkpoint(), prepare_passengers(_test(spark, root), ports).checkpoint()
+    return forest_rule(train, test).select("passenger_id", F.col("forest_rule").alias("survived"))
 
 
 def cross_validate_rules(passengers: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
