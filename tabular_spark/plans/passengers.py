@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -273,14 +270,6 @@ def impute_passengers(spark: SparkSession, root: str) -> DataFrame:
 FOREST_FEATURES = ["pclass", "sex_code", "age", "sibsp", "parch", "fare", "port_code"]
 
 
-def forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 7) -> Pipeline:
-    """Gini forest of ``num_trees`` grown as deep as MLlib allows (30 levels)."""
-    assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="survived", featuresCol="features", numTrees=num_trees,
-                                    impurity="gini", maxDepth=max_depth, minInstancesPerNode=1, seed=seed)
-    return Pipeline(stages=[assembler, forest])
-
-
 def forest_rule(train: DataFrame, scored: DataFrame) -> DataFrame:
     """Adds ``forest_rule``: what 100 Gini trees of unlimited depth, grown from prepared passengers, predict for others."""
     return forest_scores(train, scored, FOREST_FEATURES, "survived").withColumn(
@@ -309,10 +298,10 @@ def cross_validate_rules(passengers: DataFrame, folds: int = 3, seed: int = 42)
     right = []
     for fold in range(folds):
         train, test = dealt.filter(F.col("fold") != fold), dealt.filter(F.col("fold") == fold)
-        ready = prepare_passengers(dealt, port_codes(train), train).withColumn("survived", F.col("survived").cast("double")).checkpoint()
-        forest = forest_pipeline().fit(ready.filter(F.col("fold") != fold)).transform(ready.filter(F.col("fold") == fold))
+        ready = prepare_passengers(dealt, port_codes(train), train).checkpoint()
+        forest = forest_rule(ready.filter(F.col("fold") != fold), ready.filter(F.col("fold") == fold))
         predictions = {"gender": test.withColumn("guess", gender_rule()), "rate": rate_rule(test, train).withColumnRenamed("rate_rule", "guess"),
-                       "forest": forest.withColumnRenamed("prediction", "guess")}
+                       "forest": forest.withColumnRenamed("forest_rule", "guess")}
         right += [p.select(F.lit(rule).alias("rule"), (F.col("guess") == F.col("survived")).alias("right")) for rule, p in predictions.items()]
     return (reduce(DataFrame.unionByName, right).groupBy("rule").agg(F.count("*").alias("n"), F.count_if("right").alias("correct"))
             .withColumn("accuracy", F.col("correct") / F.col("n")))
