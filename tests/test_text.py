@@ -115,6 +115,21 @@ def test_factors_of_many_tiles_match_one_dense_svd(spark):
     assert np.allclose(v.T @ v, np.eye(k))
 
 
+def test_factors_from_squares_match_one_dense_svd(spark):
+    # Made-up matrix of rank 7 in 13 columns, with values too small to show in the products of its columns.
+    draw = np.random.default_rng(5)
+    a = draw.integers(1, 4, (21, 7)) @ (10.0 ** -np.arange(7)[:, None] * draw.integers(0, 3, (7, 13)))
+    rows = spark.createDataFrame([(i, list(range(13)), row.tolist()) for i, row in enumerate(a)], "id long, columns array<long>, cells array<double>")
+    u, sigma, vt = np.linalg.svd(a, full_matrices=False)
+    factors = decompose(rows, 13)
+    assert np.allclose(factors.sigma, sigma[sigma > 1e-9 * sigma[0]], rtol=0, atol=1e-12 * sigma[0])
+    k = len(factors.sigma)
+    found = {kind: np.array([values for _, values in sorted((i, values) for of, i, values in factor_rows(factors, k).collect() if of == kind)])
+             for kind in (0, COLUMNS)}
+    assert np.allclose(found[COLUMNS].T @ found[COLUMNS], np.eye(k))
+    assert np.allclose(found[0] * factors.sigma @ found[COLUMNS].T, a)
+
+
 def test_a_corpus_of_blank_lines_has_no_factors(spark, tmp_path):
     spark.createDataFrame([(1, ""), (2, " ")], "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
     root = str(tmp_path)
