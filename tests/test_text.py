@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sql_helpers import assert_matches_sql
 from tabular_spark.operators import text
-from tabular_spark.operators.factors import COLUMNS, decompose, factor_rows, rebuilt_tiles
+from tabular_spark.operators.factors import COLUMNS, SparseRows, decompose, factor_rows, rebuilt_tiles
 from tabular_spark.operators.leading import leading_vectors
 from tabular_spark.plans import corpus as C
 
@@ -130,6 +130,20 @@ def test_factors_from_squares_match_one_dense_svd(spark):
     assert np.allclose(found[0] * factors.sigma @ found[COLUMNS].T, a)
 
 
+@pytest.mark.parametrize("filled", [0.01, 0.5])
+def test_products_of_sparse_rows(filled):
+    draw = np.random.default_rng(3)
+    a = np.where(draw.random((50, 90)) < filled, draw.integers(1, 9, (50, 90)), 0).astype(float)
+    at = np.nonzero(a)
+    rows = SparseRows(np.arange(50), np.cumsum((a > 0).sum(axis=1)), at[1], a[at])
+    assert rows.is_dense(90) == (filled == 0.5)
+    assert np.allclose(np.hstack([rows.squares(90, cut) for cut in (slice(0, 40), slice(40, 90))]), a.T @ a)
+    turn = draw.random((90, 7))
+    ids, products = zip(*rows.times(turn, 8))
+    assert np.concatenate(ids).tolist() == list(range(50))
+    assert np.allclose(np.vstack(products), a @ turn)
+
+
 def test_a_corpus_of_blank_lines_has_no_factors(spark, tmp_path):
     spark.createDataFrame([(1, ""), (2, " ")], "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
     root = str(tmp_path)
