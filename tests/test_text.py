@@ -144,6 +144,13 @@ def test_products_of_sparse_rows(filled):
     assert np.allclose(np.vstack(products), a @ turn)
 
 
+def test_equally_strong_terms_are_ranked_by_number(spark, tmp_path):
+    lines = ["a b c d e f g h i j k l m n o p", "b c", "", "p p o", "c n"]
+    spark.createDataFrame(list(enumerate(lines)), "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
+    blank = C.rebuilt_term_ranking(spark, str(tmp_path)).where("line_no = 2").orderBy("rank").collect()
+    assert [(r.term, r.weight) for r in blank] == [(term, 0) for term in "abcdefghij"]
+
+
 def test_a_corpus_of_blank_lines_has_no_factors(spark, tmp_path):
     spark.createDataFrame([(1, ""), (2, " ")], "line_no long, text string").write.parquet(f"{tmp_path}/corpus.parquet")
     root = str(tmp_path)
