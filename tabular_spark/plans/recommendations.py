@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import has_visible_char
+from tabular_spark.operators.ordering import with_row_index
 from tabular_spark.plans.devices import HISTORY, with_history
 from tabular_spark.plans.engagement import engagement_table
 from tabular_spark.plans.engagement_model import FEATURES, SCORED_SLICES, TRAIN_SLICE, forest, with_features
@@ -43,19 +44,22 @@ def co_viewed_posts(spark: SparkSession, root: str) -> DataFrame:
     """For every post the ten others that share most readers with it; of equally shared ones those with fewer readers first.
 
     Devices with a hundredth of all views or more are crawlers, not readers. There can't be more than a hundred.
+    Posts are numbered by their readers and id first. Their many pairs then need two numbers each, which also tell which of
+    two equally shared posts comes first; ids and readers are looked up for the posts that are listed.
     """
     checkpoint_root(spark)
     views = read_table(spark, root, "pageviews").where(has_visible_char("dev_id")).select("dev_id", "post_id")
     crawlers = F.broadcast(busy_devices(spark, root).select("dev_id"))
     seen = views.join(crawlers, "dev_id", "left_anti").distinct().checkpoint()
-    readers = seen.groupBy("post_id").agg(F.count("*").alias("n"))
-    of = lambda name: readers.select(F.col("post_id").alias(name), F.col("n").alias(f"{name}_n"))
-    pairs = shared_readers(seen).join(of("a"), "a").join(of("b"), "b")
+    readers = seen.where("post_id IS NOT NULL").groupBy("post_id").agg(F.count("*").alias("n"))
+    posts = with_row_index(readers, ["n", "post_id"], "number").checkpoint()
+    pairs = shared_readers(seen.join(posts, "post_id").select("dev_id", F.col("number").alias("post_id")))
     both = pairs.select("common", F.inline(F.array(*[
-        F.struct(F.col(x).alias("post_id"), F.col(f"{x}_n").alias("n"), F.col(y).alias("other_post_id"), F.col(f"{y}_n").alias("other_n"))
-        for x, y in ("ab", "ba")])))
-    place = F.row_number().over(Window.partitionBy("post_id").orderBy(F.desc("common"), "other_n", "other_post_id"))
-    return both.withColumn("rank", place).where(F.col("rank") <= NEXT_POSTS).select(
+        F.struct(F.col(x).alias("number"), F.col(y).alias("other")) for x, y in ("ab", "ba")])))
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("common"), "other"))
+    listed = both.withColumn("rank", place).where(F.col("rank") <= NEXT_POSTS)
+    others = posts.select(F.col("number").alias("other"), F.col("post_id").alias("other_post_id"))
+    return listed.join(posts, "number").join(others, "other").select(
         "post_id", "rank", "other_post_id", "common", (F.col("common") / F.col("n")).alias("share"))
 
 

@@ -13,6 +13,14 @@ def test_posts_with_most_shared_readers(spark, request, which):
     assert_matches_sql(recommendations.co_viewed_posts(spark, root), root, recommendations.CO_VIEWED_POSTS_SQL)
 
 
+def test_pairs_of_posts_are_counted_by_number(spark, sf001, monkeypatch):
+    kinds = []
+    count = recommendations.shared_readers
+    monkeypatch.setattr(recommendations, "shared_readers", lambda seen: kinds.append(dict(seen.dtypes)["post_id"]) or count(seen))
+    recommendations.co_viewed_posts(spark, sf001)
+    assert kinds == ["bigint"]
+
+
 def test_busy_readers_are_cut_into_pieces(spark):
     # Made-up readers: one of every post, one of every third, one of a single post.
     read = {"all": range(23), "third": range(0, 23, 3), "one": [4]}
