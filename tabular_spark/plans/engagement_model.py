@@ -24,6 +24,7 @@ TRAIN_SLICE = "1_24"
 SCORED_SLICES = ["25_27", "28_30"]
 FEATURES = ["view_n", "click_n", "dev_hash", "post_hash", "date_hash"]
 NUM_CLASSES = 3
+ROWS_A_TASK = 200_000  # a row takes about 500 bytes while the forest learns, most of them for its part in each tree
 TABLE_SCHEMA = ("dev_id STRING, post_id STRING, stat_date STRING, view_n BIGINT, click_n BIGINT, praise INT, "
                 "label INT, slice STRING")
 
@@ -43,6 +44,12 @@ def forest(seed: int = 17) -> RandomForestClassifier:
                                   maxDepth=5, maxBins=32, featureSubsetStrategy="auto", seed=seed)
 
 
+def in_even_parts(rows: DataFrame, most: int = ROWS_A_TASK) -> DataFrame:
+    """The same rows in parts of about ``most`` at the most, so that what a task learns from doesn't grow with the table."""
+    parts = -(-rows.count() // most)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 @dataclass
 class EngagementRun:
     table: DataFrame
@@ -55,7 +62,7 @@ def train_engagement_forest(spark: SparkSession, root: str, work_dir: str | None
     table_path = f"{work_dir}/table"
     write_engagement_slices(engagement_table(spark, root), table_path)
     table = spark.read.schema(TABLE_SCHEMA).json(table_path)
-    train = with_features(table.filter(F.col("slice") == TRAIN_SLICE))
+    train = in_even_parts(with_features(table.filter(F.col("slice") == TRAIN_SLICE)).select("features", "label_d"))
     model_path = f"{work_dir}/model"
     forest().fit(train).write().overwrite().save(model_path)
     loaded = RandomForestClassificationModel.load(model_path)

@@ -62,3 +62,10 @@ def test_engagement_forest_laws(spark, sf001, scratch_dir):
     EM.write_scored_lines(scored, f"{scratch_dir}/lines")
     lines = spark.read.text(f"{scratch_dir}/lines").collect()
     assert len(lines) == scored.count() and all(l.value.startswith("(") for l in lines)
+
+
+def test_rows_to_learn_from_come_in_even_parts(spark):
+    rows = spark.range(0, 5000, 1, 2)
+    parts = EM.in_even_parts(rows, 100)
+    sizes = parts.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 5000 and sizes.max() <= 110
