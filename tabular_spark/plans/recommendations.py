@@ -13,7 +13,7 @@ from tabular_spark.functions.columns import has_visible_char
 from tabular_spark.operators.ordering import with_row_index
 from tabular_spark.plans.devices import HISTORY, with_history
 from tabular_spark.plans.engagement import engagement_table
-from tabular_spark.plans.engagement_model import FEATURES, SCORED_SLICES, TRAIN_SLICE, forest, with_features
+from tabular_spark.plans.engagement_model import FEATURES, SCORED_SLICES, TRAIN_SLICE, forest, in_even_parts, with_features
 from tabular_spark.plans.log_audit import BUSY_DEVICES_SQL, busy_devices
 from tabular_spark.plans.scorecard import area_under_curve
 from tabular_spark.session import checkpoint_root
@@ -76,7 +76,7 @@ def engagement_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     if not train.isEmpty():
         for name, features in {"ids": FEATURES, "history": ["view_n", "click_n", *HISTORY]}.items():
             assemble = VectorAssembler(inputCols=features, outputCol="features").transform
-            model = forest().setLabelCol("reacted_d").fit(assemble(train))
+            model = forest().setLabelCol("reacted_d").fit(in_even_parts(assemble(train).select("features", "reacted_d")))
             scored = scored.union(model.transform(assemble(later)).select(
                 "slice", F.lit(name), "reacted", F.get(vector_to_array("probability"), F.lit(1))))
     scored = scored.withColumn("of", F.concat_ws(" ", "slice", "model")).checkpoint()
