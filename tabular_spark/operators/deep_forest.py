@@ -34,7 +34,7 @@ def bin_edges(df: DataFrame, features: Sequence[str], bins: int = BINS) -> dict[
     return edges
 
 
-def _bin(feature: str, edges: list[float]) -> Column:
+def bin_number(feature: str, edges: list[float]) -> Column:
     """Number of the bin of a value; missing ones are in the last."""
     value = F.coalesce(F.col(feature).cast("double"), F.lit(float("nan")))
     return F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge < value)).cast("tinyint")
@@ -84,7 +84,7 @@ def forest_scores(train: DataFrame, scored: DataFrame, features: Sequence[str],
     checkpoint_root(train.sparkSession)
     features = list(features)
     edges = bin_edges(train, features)
-    bins = F.array(*[_bin(f, edges[f]) for f in features]).alias("bins")
+    bins = F.array(*[bin_number(f, edges[f]) for f in features]).alias("bins")
     binned = scored.select("*", bins)
     known = train.select(bins, F.col(label).cast("long").alias("one"), F.lit(False).alias("asked"))
     cells = known.union(binned.select("bins", F.lit(None), F.lit(True))).groupBy("bins").agg(

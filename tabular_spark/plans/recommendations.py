@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_spark.functions.columns import has_visible_char
+from tabular_spark.operators.level_forest import fit_forest
 from tabular_spark.operators.ordering import with_row_index
 from tabular_spark.plans.devices import HISTORY, with_history
 from tabular_spark.plans.engagement import engagement_table
-from tabular_spark.plans.engagement_model import FEATURES, SCORED_SLICES, TRAIN_SLICE, forest, in_even_parts, with_features
+from tabular_spark.plans.engagement_model import FEATURES, SCORED_SLICES, TRAIN_SLICE, with_features
 from tabular_spark.plans.log_audit import BUSY_DEVICES_SQL, busy_devices
 from tabular_spark.plans.scorecard import area_under_curve
 from tabular_spark.session import checkpoint_root
@@ -68,17 +67,15 @@ def engagement_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     device and post: the error rate, and the area under the curve, in each later slice. Without rows to learn from, only
     the first is judged."""
     checkpoint_root(spark)
-    yes = F.col("reacted").cast("double").alias("reacted_d", metadata={"ml_attr": {"type": "nominal", "num_vals": 2, "name": "reacted_d"}})
-    rows = (with_features(with_history(engagement_table(spark, root))).drop("features")
-            .withColumn("reacted", (F.col("label") != 0).cast("int")).select("*", yes).checkpoint())
+    table = engagement_table(spark, root).checkpoint()  # the history reads it again for devices and for posts
+    rows = (with_features(with_history(table)).withColumn("reacted", (F.col("label") != 0).cast("int"))
+            .select("slice", "reacted", *{*FEATURES, *HISTORY}).checkpoint())
     train, later = rows.where(F.col("slice") == TRAIN_SLICE), rows.where(F.col("slice").isin(*SCORED_SLICES))
     scored = later.select("slice", F.lit("none").alias("model"), "reacted", F.lit(0.0).alias("probability"))
     if not train.isEmpty():
         for name, features in {"ids": FEATURES, "history": ["view_n", "click_n", *HISTORY]}.items():
-            assemble = VectorAssembler(inputCols=features, outputCol="features").transform
-            model = forest().setLabelCol("reacted_d").fit(in_even_parts(assemble(train).select("features", "reacted_d")))
-            scored = scored.union(model.transform(assemble(later)).select(
-                "slice", F.lit(name), "reacted", F.get(vector_to_array("probability"), F.lit(1))))
+            model = fit_forest(train, features, "reacted")
+            scored = scored.union(model.score(later.select("slice", "reacted", *features)).select("slice", F.lit(name), "reacted", "score"))
     scored = scored.withColumn("of", F.concat_ws(" ", "slice", "model")).checkpoint()
     wrong = (F.col("probability") > 0.5).cast("int") != F.col("reacted")
     report = scored.groupBy("of", "slice", "model").agg(
