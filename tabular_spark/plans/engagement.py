@@ -7,6 +7,8 @@ and click counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,25 @@ from tabular_spark.sources.tables import read_table
 SLICE_CUTOFFS = [("20251124", "1_24"), ("20251127", "25_27")]
 LAST_SLICE = "28_30"
 
+VIEWS_A_PART = 250_000  # a view row takes up to 1 kB of a task's memory while it is summed, sorted and joined
+
 ENGAGEMENT_COLUMNS = ["dev_id", "post_id", "stat_date", "view_n", "click_n", "praise", "label", "slice"]
 
 
-def daily_view_groups(pageviews: DataFrame) -> DataFrame:
+def in_parts(rows: DataFrame, parts: int | None) -> DataFrame:
+    """Rows of a device, post and day together, in ``parts`` parts or, without a number, as Spark finds best."""
+    return rows.repartition(parts, "dev_id", "post_id", "stat_date") if parts else rows
+
+
+def daily_view_groups(pageviews: DataFrame, parts: int | None = None) -> DataFrame:
     """View and click sums per (dev_id, post_id, stat_date).
 
     Repeated raw lines are removed over all seven columns *before* projecting
     (projecting first would merge distinct lines), then blank device ids go.
-    Both steps aggregate with map-side combining, so the crawler device and
-    popular posts are reduced inside each task before any shuffle.
+    Repeats are dropped inside each task before any shuffle; so are rows of the
+    same group summed, unless ``parts`` deals them out first.
     """
-    return (pageviews.distinct()
-            .filter(has_visible_char("dev_id"))
+    return (in_parts(pageviews.distinct().filter(has_visible_char("dev_id")), parts)
             .groupBy("dev_id", "post_id", "stat_date")
             .agg(F.sum("stat_view").cast("bigint").alias("view_n"),
                  F.sum("stat_click").cast("bigint").alias("click_n")))
@@ -44,9 +52,9 @@ def reaction_times(reactions: DataFrame) -> DataFrame:
             .select("dev_id", "post_id", "praise", day.alias("stat_date"), time.alias("stat_time")))
 
 
-def latest_reactions(reactions: DataFrame) -> DataFrame:
+def latest_reactions(reactions: DataFrame, parts: int | None = None) -> DataFrame:
     """Every reaction tied at the latest time of its (dev_id, post_id, day); repeats kept."""
-    return latest_per_key(reaction_times(reactions), ["dev_id", "post_id", "stat_date"], "stat_time")
+    return latest_per_key(in_parts(reaction_times(reactions), parts), ["dev_id", "post_id", "stat_date"], "stat_time")
 
 
 def label_views(groups: DataFrame, latest: DataFrame) -> DataFrame:
@@ -64,19 +72,25 @@ def label_views(groups: DataFrame, latest: DataFrame) -> DataFrame:
         split_by_date("stat_date", SLICE_CUTOFFS, LAST_SLICE).alias("slice"))
 
 
-def build_engagement_table(pageviews: DataFrame, reactions: DataFrame) -> DataFrame:
+def build_engagement_table(pageviews: DataFrame, reactions: DataFrame, parts: int | None = None) -> DataFrame:
     """Labelled engagement rows with their date slice.
 
     Groups are left-joined to the kept reactions; both sides are already
     hash-partitioned on the three join keys by their own aggregation and
-    window, so the join adds no shuffle of its own.
+    window, so the join adds no shuffle of its own. ``parts`` sets how many
+    tasks share this work.
     """
-    return label_views(daily_view_groups(pageviews), latest_reactions(reactions))
+    return label_views(daily_view_groups(pageviews, parts), latest_reactions(reactions, parts))
 
 
 def engagement_table(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled engagement table over ``{root}/pageviews`` and ``{root}/reactions``."""
-    return build_engagement_table(read_table(spark, root, "pageviews"), read_table(spark, root, "reactions"))
+    """The labelled engagement table over ``{root}/pageviews`` and ``{root}/reactions``.
+
+    Large logs are dealt out by their number of rows: by their compressed size, Spark would give a task too many.
+    """
+    pageviews, reactions = read_table(spark, root, "pageviews"), read_table(spark, root, "reactions")
+    parts = math.ceil(max(pageviews.count(), reactions.count()) / VIEWS_A_PART)
+    return build_engagement_table(pageviews, reactions, parts if parts > spark.sparkContext.defaultParallelism else None)
 
 
 def write_engagement_slices(table: DataFrame, path: str) -> None:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from sql_helpers import normalise
 from tabular_spark.operators.ordering import average_rank, with_row_index
 from tabular_spark.plans import engagement
@@ -11,6 +13,15 @@ def test_engagement_ignores_input_partitioning(spark, odd):
     assert normalise(map(tuple, a.collect())) == normalise(map(tuple, b.collect()))
 
 
+def test_no_task_gets_more_of_the_engagement_table_from_larger_logs(spark, sf001, monkeypatch):
+    want = engagement.engagement_table(spark, sf001).collect()
+    monkeypatch.setattr(engagement, "VIEWS_A_PART", 200)
+    table = engagement.engagement_table(spark, sf001)
+    sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 400
+    assert normalise(map(tuple, table.collect())) == normalise(map(tuple, want))
+
+
 def test_ranks_and_positions_ignore_partitioning(spark, odd):
     apps = spark.read.parquet(f"{odd}/applicants.parquet")
     a = average_rank(apps, "credit_score").select("applicant_id", "credit_score", "rank")
