@@ -1,12 +1,15 @@
 """The strongest singular vectors of a sparse matrix too large to factorise, by block Lanczos steps in Spark.
 
-A step multiplies the newest block of vectors by the matrix and back, which is two joins and two sums, and adds what is new
-in the result to an orthogonal basis of the columns. The basis is a table with a short array per column; only products
-between its vectors reach the driver, and their number doesn't depend on the size of the matrix.
+The rows of the matrix lie in blocks. A step sends each block the entries of the newest vectors for the columns that it has,
+multiplies them by the block and back, sums the products of all blocks, and adds what is new in them to an orthogonal basis of
+the columns. So what a step shuffles depends on the different columns of each block, not on its rows. The basis is a table with
+a short array per column; only products between its vectors reach the driver, and their number doesn't depend on the size of the
+matrix.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tabular_spark.session import checkpoint_root
 
+CELLS_A_BLOCK = 4_000_000
+LEAST_CELLS = 1_000_000  # smaller blocks aren't worth a task
 SPARE = 4                # vectors in a block beyond those asked for
 SETTLED = 2e-3           # what a further step may change, as part of the squared value: half of it bounds the error of the value
 MOST_STEPS = 60
@@ -31,6 +36,45 @@ def _arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def _blocks(cells: DataFrame) -> DataFrame:
+    """Blocks of whole rows: (block, columns, row, at, value), where ``row`` and ``at`` number a block's own rows and columns."""
+    n = cells.count()
+    parts = max(math.ceil(n / CELLS_A_BLOCK), min(math.ceil(n / LEAST_CELLS), cells.sparkSession.sparkContext.defaultParallelism))
+
+    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        row, column = (table[c].combine_chunks().dictionary_encode() for c in ("row", "column"))
+        lists = {"columns": column.dictionary, "row": row.indices, "at": column.indices, "value": table["value"].combine_chunks()}
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int64())}
+                        | {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in lists.items()})
+
+    kind = cells.schema["column"].dataType.simpleString()
+    return (cells.dropna().withColumn("block", F.pmod(F.xxhash64("row"), F.lit(parts))).groupBy("block")
+            .applyInArrow(pack, f"block bigint, columns array<{kind}>, row array<int>, at array<int>, value array<double>")
+            .checkpoint())
+
+
+def _multiply(blocks: DataFrame, places: DataFrame, newest: DataFrame, width: int) -> DataFrame:
+    """(column, image): the vectors ``newest`` multiplied by the matrix and back."""
+    names = [f"_{i}" for i in range(width)]
+
+    def there_and_back(block: pa.Table, vectors: pa.Table) -> pa.Table:
+        row, at, value = (block[c].combine_chunks().flatten().to_numpy() for c in ("row", "at", "value"))
+        columns, places = block["columns"].combine_chunks().flatten(), vectors["at"].to_numpy()
+        images = []
+        for name in names:
+            vector = np.zeros(len(columns))
+            vector[places] = vectors[name].to_numpy()
+            sent = np.bincount(row, value * vector[at])
+            images.append(np.bincount(at, value * sent[row], len(columns)))
+        return pa.table([columns, *images], ["column", *names])
+
+    sent = places.join(newest, "column").select("to", "at", *[F.get("newest", F.lit(i)).alias(name) for i, name in enumerate(names)])
+    kind = newest.schema["column"].dataType.simpleString()
+    images = blocks.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(
+        there_and_back, ", ".join([f"column {kind}", *[f"{name} double" for name in names]]))
+    return images.groupBy("column").agg(*[F.sum(name).alias(name) for name in names]).select("column", F.array(*names).alias("image"))
+
+
 def _products(table: DataFrame, size: int, width: int, known: np.ndarray) -> np.ndarray:
     """Products of all vectors of ``basis`` and ``image`` with those of ``image``, less its part ``known`` in the basis."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,16 +134,13 @@ def leading_vectors(cells: DataFrame, row: str, column: str, value: str, k: int)
     if start.isEmpty():
         return np.zeros(0), start.select(F.col("column").alias(column), F.col("basis").alias("values"))
 
+    blocks = _blocks(cells)
+    places = blocks.select(F.col("block").alias("to"), F.posexplode("columns").alias("at", "column")).repartition("column").checkpoint()
     basis, _, back = _extend(start, 0, k + SPARE)
     size, width = len(back), len(back)
     squared = np.zeros((0, 0))  # the squared matrix, seen from the basis
     for _ in range(MOST_STEPS):
-        names = [f"_{i}" for i in range(width)]
-        sums = [F.sum(F.col("value") * F.col(name)).alias(name) for name in names]
-        # From a column of its own: with places in the growing basis, Spark would compile new code for every step.
-        newest = basis.select("column", *[F.get("newest", F.lit(i)).alias(name) for i, name in enumerate(names)])
-        sent = cells.join(newest, "column").groupBy("row").agg(*sums)
-        image = cells.join(sent, "row").groupBy("column").agg(*sums).select("column", F.array(*names).alias("image"))
+        image = _multiply(blocks, places, basis.select("column", "newest"), width)
         longer, known, back = _extend(basis.drop("newest").join(image, "column").checkpoint(), size, width)
 
         squared = np.pad(squared, (0, width))

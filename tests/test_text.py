@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_helpers import assert_matches_sql
-from tabular_spark.operators import text
+from tabular_spark.operators import leading, text
 from tabular_spark.operators.factors import COLUMNS, SparseRows, decompose, factor_rows, rebuilt_tiles
 from tabular_spark.operators.leading import leading_vectors
 from tabular_spark.plans import corpus as C
@@ -226,3 +226,18 @@ def test_leading_vectors_of_small_matrices(spark, rank):
     for r in vectors.collect():
         found[r.column] = r["values"]
     assert np.allclose(np.linalg.norm(a @ found, axis=0), sigma)
+
+
+def test_vectors_are_sent_to_blocks_of_rows_not_to_rows(spark, monkeypatch):
+    monkeypatch.setattr(leading, "CELLS_A_BLOCK", 900)
+    a = np.tile(np.random.default_rng(5).integers(0, 4, (25, 12)), (16, 1))
+    cells = spark.createDataFrame([(int(i), f"c{j}", float(a[i, j])) for i, j in np.argwhere(a)], "row int, column string, value double")
+    blocks = leading._blocks(cells)
+    n, sent = blocks.agg(F.count("*"), F.sum(F.size("columns"))).first()
+    assert 1 < n <= 4 and sent <= 12 * n
+    sigma, vectors = leading_vectors(cells, "row", "column", "value", 5)
+    found = np.zeros((12, 5))
+    for r in vectors.collect():
+        found[int(r.column[1:])] = r["values"]
+    assert np.allclose(sigma, np.linalg.svd(a, compute_uv=False)[:5], rtol=1e-3)
+    assert np.allclose(np.linalg.norm(a @ found, axis=0), sigma)
